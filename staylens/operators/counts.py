@@ -14,9 +14,12 @@ from staylens.functions.stays import VISIT_KEY_COLUMNS, stay_label
 from staylens.operators.classify import with_nights, with_stay_class
 
 # Relative standard deviation of the distinct-guest sketch (HyperLogLog++).
-# At 1% the estimate stays well inside a 5% error bound for every key.
+# Keys that keep their sketch are large, where 5% is five deviations away.
 DISTINCT_GUESTS_RSD = 0.01
 
+# Keys whose sketched guest count is below this are counted exactly.
+EXACT_GUESTS_BELOW = 1000
+
 # Rank accuracy of the stay-length quantile sketch: the rank error is at
 # most n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -41,14 +44,40 @@ def stay_class_totals(bookings: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_guests(bookings: DataFrame, rsd: float = DISTINCT_GUESTS_RSD) -> DataFrame:
-    """Exact bookings and estimated distinct non-null ``user_id`` per visit key."""
+def approx_distinct_guests(
+    bookings: DataFrame, rsd: float = DISTINCT_GUESTS_RSD, exact_below: int = EXACT_GUESTS_BELOW
+) -> DataFrame:
+    """Exact bookings and distinct non-null ``user_id`` per visit key, sketched where large.
+
+    Every key is sketched with HyperLogLog++.  A sketch's error on a small
+    set is one lost guest per register collision, which is a large relative
+    error for a handful of guests, so keys whose estimate is below
+    ``exact_below`` are recounted exactly.  Those keys hold few guests by
+    construction, so the exact pass shuffles a bounded number of
+    (key, guest) pairs; large and hot keys keep their sketch.
+    """
     classified = with_stay_class(
         bookings.select("hotel_id", "user_id", "srch_ci", "srch_co", "srch_children_cnt")
-    )
-    return classified.groupBy(*VISIT_KEY_COLUMNS).agg(
+    ).select(*VISIT_KEY_COLUMNS, "user_id")
+    sketched = classified.groupBy(*VISIT_KEY_COLUMNS).agg(
         F.count(F.lit(1)).alias("bookings"),
-        F.approx_count_distinct("user_id", rsd).alias("guests"),
+        F.approx_count_distinct("user_id", rsd).alias("estimate"),
+    )
+    small = sketched.where(F.col("estimate") < exact_below).select(
+        *[F.col(c).alias(f"_s_{c}") for c in VISIT_KEY_COLUMNS]
+    )
+    same_key = [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in VISIT_KEY_COLUMNS]
+    cond = same_key[0] & same_key[1] & same_key[2]
+    exact = (
+        classified.join(small, cond, "left_semi")
+        .groupBy(*VISIT_KEY_COLUMNS)
+        .agg(F.count_distinct("user_id").alias("exact"))
+        .select(*[F.col(c).alias(f"_e_{c}") for c in VISIT_KEY_COLUMNS], "exact")
+    )
+    back = [F.col(c).eqNullSafe(F.col(f"_e_{c}")) for c in VISIT_KEY_COLUMNS]
+    joined = sketched.join(exact, back[0] & back[1] & back[2], "left")
+    return joined.select(
+        *VISIT_KEY_COLUMNS, "bookings", F.coalesce("exact", "estimate").alias("guests")
     )
 
 
