@@ -345,13 +345,7 @@ GROUP BY hotelKey
 def decode_count_messages(spark: SparkSession, root: str) -> DataFrame:
     """Typed count and hotelKey per message; values that are not JSON objects are quarantined."""
     log = _read(spark, root, T.COUNT_MESSAGES)
-    write_findings(
-        log.where(F.col("log_offset").isNotNull())
-        .join(messages.decode_count_messages(log).select("log_partition", "log_offset"),
-              ["log_partition", "log_offset"], "left_anti")
-        .select("log_partition", "log_offset", "value"),
-        fresh_path(spark, "quarantine", "count_messages_not_json"),
-    )
+    write_findings(messages.non_object_messages(log), fresh_path(spark, "quarantine", "count_messages_not_json"))
     return write_findings(messages.decode_count_messages(log), fresh_path(spark, "decoded_count_messages"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.stays import VISIT_KEY_COLUMNS, stay_label
 from staylens.operators.classify import with_nights, with_stay_class
+from staylens.workspace import ensure_checkpoint_dir
 
 # Relative standard deviation of the distinct-guest sketch (HyperLogLog++).
 # Keys that keep their sketch are large, where 5% is five deviations away.
@@ -20,6 +21,10 @@ DISTINCT_GUESTS_RSD = 0.01
 # Keys whose sketched guest count is below this are counted exactly.
 EXACT_GUESTS_BELOW = 1000
 
+# At most this many small keys are broadcast for the exact recount
+# (three narrow columns each, tens of megabytes at most).
+BROADCAST_SMALL_KEYS = 2_000_000
+
 # Rank accuracy of the stay-length quantile sketch: the rank error is at
 # most n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -45,38 +50,42 @@ def stay_class_totals(bookings: DataFrame) -> DataFrame:
 
 
 def approx_distinct_guests(
-    bookings: DataFrame, rsd: float = DISTINCT_GUESTS_RSD, exact_below: int = EXACT_GUESTS_BELOW
+    bookings: DataFrame,
+    rsd: float = DISTINCT_GUESTS_RSD,
+    exact_below: int = EXACT_GUESTS_BELOW,
+    broadcast_keys: int = BROADCAST_SMALL_KEYS,
 ) -> DataFrame:
     """Exact bookings and distinct non-null ``user_id`` per visit key, sketched where large.
 
     Every key is sketched with HyperLogLog++.  A sketch's error on a small
     set is one lost guest per register collision, which is a large relative
     error for a handful of guests, so keys whose estimate is below
-    ``exact_below`` are recounted exactly.  Those keys hold few guests by
-    construction, so the exact pass shuffles a bounded number of
-    (key, guest) pairs; large and hot keys keep their sketch.
+    ``exact_below`` are recounted exactly; large and hot keys keep their
+    sketch.  The per-key sketch table (one row per key) is checkpointed to
+    the shared folder and its small keys counted: up to ``broadcast_keys``
+    of them are broadcast, so the recount filters bookings map-side without
+    a shuffle; beyond that the recount falls back to a shuffle join.
     """
+    key = F.struct(*VISIT_KEY_COLUMNS).alias("_key")  # struct equality treats null fields as equal
     classified = with_stay_class(
         bookings.select("hotel_id", "user_id", "srch_ci", "srch_co", "srch_children_cnt")
     ).select(*VISIT_KEY_COLUMNS, "user_id")
-    sketched = classified.groupBy(*VISIT_KEY_COLUMNS).agg(
-        F.count(F.lit(1)).alias("bookings"),
-        F.approx_count_distinct("user_id", rsd).alias("estimate"),
-    )
-    small = sketched.where(F.col("estimate") < exact_below).select(
-        *[F.col(c).alias(f"_s_{c}") for c in VISIT_KEY_COLUMNS]
+    ensure_checkpoint_dir(bookings.sparkSession)
+    sketched = (
+        classified.groupBy(*VISIT_KEY_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("bookings"), F.approx_count_distinct("user_id", rsd).alias("estimate"))
+        .checkpoint(eager=True)
     )
-    same_key = [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in VISIT_KEY_COLUMNS]
-    cond = same_key[0] & same_key[1] & same_key[2]
+    small = sketched.where(F.col("estimate") < exact_below).select(key)
+    if small.count() <= broadcast_keys:
+        small = F.broadcast(small)
     exact = (
-        classified.join(small, cond, "left_semi")
-        .groupBy(*VISIT_KEY_COLUMNS)
+        classified.select(key, "user_id")
+        .join(small, "_key", "left_semi")
+        .groupBy("_key")
         .agg(F.count_distinct("user_id").alias("exact"))
-        .select(*[F.col(c).alias(f"_e_{c}") for c in VISIT_KEY_COLUMNS], "exact")
     )
-    back = [F.col(c).eqNullSafe(F.col(f"_e_{c}")) for c in VISIT_KEY_COLUMNS]
-    joined = sketched.join(exact, back[0] & back[1] & back[2], "left")
-    return joined.select(
+    return sketched.select(key, *VISIT_KEY_COLUMNS, "bookings", "estimate").join(exact, "_key", "left").select(
         *VISIT_KEY_COLUMNS, "bookings", F.coalesce("exact", "estimate").alias("guests")
     )
 

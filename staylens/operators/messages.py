@@ -59,6 +59,11 @@ def decode_count_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def non_object_messages(messages: DataFrame) -> DataFrame:
+    """Messages whose value is not a JSON object (truncated, empty, ``null``...), for quarantine."""
+    return messages.where(parse_json_object("value").isNull()).select("log_partition", "log_offset", "value")
+
+
 def malformed_count_messages(messages: DataFrame) -> DataFrame:
     """Messages that cannot be used, each with the first reason that applies."""
     doc = F.col("_doc")
