@@ -10,7 +10,6 @@ the same tables; the test suite compares the two.
 
 from __future__ import annotations
 
-import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -166,9 +165,13 @@ FROM hotel_weather GROUP BY hotel_id, wthr_date HAVING count(*) > 1
 # The history seed ------------------------------------------------------------
 
 
+# Layout version of stored seeds; a new layout is stored beside older ones.
+SEED_LAYOUT = "v1"
+
+
 def seed_location(spark: SparkSession, root: str, year: int, threshold: float) -> str:
     """Where the seed of a history root, year and threshold is kept once written."""
-    return work_path(spark, "seed", slug(root), f"year={year}-above={threshold}")
+    return work_path(spark, "seed", SEED_LAYOUT, slug(root), f"year={year}-above={threshold}")
 
 
 def stored_seed(
@@ -180,14 +183,19 @@ def stored_seed(
     instead of recomputing them from a history that may have changed.
     """
     path = seed_location(spark, root, year, threshold)
-    marker = posixpath.join(path, "_SUCCESS")
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(marker)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    jvm = spark._jvm
+    final = jvm.org.apache.hadoop.fs.Path(path)
+    fs = final.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(final):
+        # Written whole to a private folder, then renamed into place in one
+        # step: a crashed or concurrent writer never leaves a partial seed.
+        staging = f"{path}.writing-{uuid.uuid4().hex}"
         computed = seed.historical_seed(
             _read(spark, root, T.BOOKINGS), _read(spark, root, T.HOTEL_WEATHER), year, threshold
         )
-        computed.write.mode("errorifexists").parquet(path)
+        computed.write.parquet(staging)
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final) and not fs.exists(final):
+            raise RuntimeError(f"could not store the seed at {path}")
     return spark.read.parquet(path)
 
 
