@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 # Exact yyyy-MM-dd text: month 01-12, day 01-31 (Java regex; \z is the very end).
 DATE_TEXT_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])\z"
 
-# The same rule for DuckDB's regexp_full_match, used by the reference SQL.
+# The same rule for DuckDB's regexp_full_match, used by the SQL statements of results.
 DATE_TEXT_PATTERN_SQL = "[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])"
 
 

@@ -62,7 +62,7 @@ def whole_number_field(doc: Column, name: str, spark_type: str = "bigint", signe
     return F.when(accepted, F.try_variant_get(doc, f"$.{name}", spark_type))
 
 
-# DuckDB expressions with the same meaning, for the reference SQL.
+# DuckDB expressions with the same meaning, for the SQL statements of results.
 
 
 def json_object_sql(text: str) -> str:

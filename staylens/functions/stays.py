@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staylens.functions.dates import nights_sql
-
 # Stay classes in order: (code, label, most nights in the class).
 # A stay of 0-2 nights is short, 3-7 standard, 8-14 standard extended, 15-28 long.
 STAY_CLASSES = (
@@ -37,7 +35,6 @@ STAY_LABELS = {code: label for code, label, _ in STAY_CLASSES} | {
 }
 STAY_CODES = tuple(STAY_LABELS)
 CHILDREN_FLAGS = ("0", "1")
-CHILDREN_LABELS = {"0": NO_CHILDREN, "1": WITH_CHILDREN}
 
 VISIT_KEY_COLUMNS = ("hotel_id", "stay_code", "children_flag")
 
@@ -114,8 +111,8 @@ def decode_hotel_id(key: Column | str) -> Column:
     return F.when(n >= 4, F.left(k, n - 4)).otherwise(F.lit(NO_VALUE))
 
 
-# DuckDB expressions with the same meaning, used by the reference SQL of the
-# queries.  Each takes column names.
+# DuckDB expressions with the same meaning, used by the SQL statements of the
+# jobs' results.  Each takes column names.
 
 
 def stay_code_sql(nights: str) -> str:
@@ -124,10 +121,6 @@ def stay_code_sql(nights: str) -> str:
     return "(CASE " + " ".join(parts) + f" ELSE '{INCORRECT_STAY_CODE}' END)"
 
 
-def stay_code_of_dates_sql(check_in: str, check_out: str) -> str:
-    return stay_code_sql(nights_sql(check_in, check_out))
-
-
 def stay_label_sql(code: str) -> str:
     parts = [f"WHEN {code} = '{k}' THEN '{label}'" for k, label in STAY_LABELS.items()]
     return "(CASE " + " ".join(parts) + f" ELSE '{NO_VALUE}' END)"

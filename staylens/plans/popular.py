@@ -67,7 +67,7 @@ def popular_stay_types(
     return sort_report(rank_stay_types(label_totals(totals)))
 
 
-# Reference SQL (DuckDB).
+# The same results as DuckDB SQL (used by the tests).
 
 STREAMED_COUNTS_SQL = f"""
 SELECT hotel_id, stay_code, children_flag, count(*) AS bookings

@@ -3,8 +3,8 @@
 The results job keeps the latest count of every visit key (the numeric
 maximum, since counts never fall and delivery is at least once), decodes
 the key into hotel id, stay label and children label, and writes the rows
-to the results table: appended by default as the original flow does,
-or replacing the table, or merged per group so reruns change nothing.
+to the results table: appended by default (a rerun appends again), or
+replacing the table, or merged per group so reruns change nothing.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def merge_results(existing: DataFrame, new: DataFrame) -> DataFrame:
     return merged.select(*GROUP_COLUMNS, counts.alias("vCounts"))
 
 
-# Reference SQL (DuckDB).
+# The same results as DuckDB SQL (used by the tests).
 
 USABLE_COUNTS_SQL = f"""
 SELECT hotelKey, count

@@ -186,7 +186,7 @@ def history_only_keys(seed: DataFrame, streamed_counts: DataFrame) -> DataFrame:
     ).select(*VISIT_KEY_COLUMNS, F.col("bookings").alias("seed_count"))
 
 
-# Reference SQL (DuckDB, over tables registered under their names).
+# The same results as DuckDB SQL over the tables registered under their names (used by the tests).
 
 _CLASSIFIED_SQL = (
     "SELECT *, {stay} AS stay_code, {flag} AS children_flag, {nights} AS nights FROM {table}"

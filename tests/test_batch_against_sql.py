@@ -1,4 +1,4 @@
-"""Every batch job against its reference SQL, run by DuckDB over the same tables."""
+"""Every batch job against the SQL statement of its result, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 

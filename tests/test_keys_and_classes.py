@@ -31,7 +31,7 @@ def decode(spark, keys):
     return {r["k"]: (r["hotel_id"], r["visit_type"], r["children"]) for r in rows}
 
 
-def test_decoders_on_the_original_assertions(spark):
+def test_decoders_on_sample_keys(spark):
     d = decode(spark, ["1254130450434_0_0", "3109556322314_1_1", None, "uuu_2_0", "uuu_3_0", "uuu_5_0", "w", "12"])
     assert d["1254130450434_0_0"] == ("1254130450434", "short stay", "no children")
     assert d["3109556322314_1_1"][1:] == ("standard stay", "with children")
