@@ -54,9 +54,19 @@ def parse_booking_date(text: Column | str) -> Column:
     return F.when(t.rlike(DATE_TEXT_PATTERN), clamped)
 
 
-def nights_between(check_in: Column | str, check_out: Column | str) -> Column:
-    """Check-out minus check-in in calendar days; null if either is null or invalid."""
-    return F.datediff(parse_booking_date(check_out), parse_booking_date(check_in))
+def nights_between(check_in: Column | str, check_out: Column | str, strict: bool = False) -> Column:
+    """Check-out minus check-in in calendar days; null if either is null or invalid.
+
+    With ``strict``, a booking whose two dates are both present but not both
+    valid fails the job instead (a null date still gives null nights).
+    """
+    nights = F.datediff(parse_booking_date(check_out), parse_booking_date(check_in))
+    if not strict:
+        return nights
+    ci, co = _col(check_in), _col(check_out)
+    bad = ci.isNotNull() & co.isNotNull() & (is_invalid_date_text(ci) | is_invalid_date_text(co))
+    message = F.concat(F.lit("invalid booking date: check-in '"), ci, F.lit("', check-out '"), co, F.lit("'"))
+    return F.when(bad, F.raise_error(message).cast("int")).otherwise(nights)
 
 
 def booking_date_sql(text: str) -> str:

@@ -331,6 +331,41 @@ FROM booking_feed GROUP BY id HAVING count(*) > 1
 """
 
 
+def relanded_feed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed booking files that repeat an earlier file's records under a new name."""
+    return validation.relanded_files(_read(spark, root, T.BOOKING_FEED))
+
+
+_FEED_RECORD = "id, date_time, user_id, srch_ci, srch_co, srch_adults_cnt, srch_children_cnt, hotel_id"
+
+RELANDED_FEED_FILES_SQL = f"""
+WITH files AS (
+  SELECT file_name, min(landed_at) AS landed_at, count(*) AS rows,
+         list_sort(list(({_FEED_RECORD}))) AS records
+  FROM booking_feed GROUP BY file_name),
+groups AS (
+  SELECT *, min((landed_at, file_name)) OVER (PARTITION BY rows, records) AS first_,
+         count(*) OVER (PARTITION BY rows, records) AS copies
+  FROM files)
+SELECT file_name, landed_at, rows, first_[2] AS first_file_name, first_[1] AS first_landed_at
+FROM groups WHERE copies > 1 AND file_name <> first_[2]
+"""
+
+
+def late_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed booking files that arrived over 12 hours after their newest booking."""
+    return validation.late_files(_read(spark, root, T.BOOKING_FEED))
+
+
+LATE_LANDED_FILES_SQL = f"""
+SELECT file_name, rows, newest_booking, landed_at,
+       (epoch_us(landed_at) - epoch_us(newest_booking)) / 3.6e9 AS delay_hours
+FROM (SELECT file_name, count(*) AS rows, max(date_time) AS newest_booking, min(landed_at) AS landed_at
+      FROM booking_feed GROUP BY file_name) f
+WHERE (epoch_us(landed_at) - epoch_us(newest_booking)) / 3.6e9 > {validation.DEFAULT_MAX_DELAY_HOURS}
+"""
+
+
 # Count messages ------------------------------------------------------------------
 
 

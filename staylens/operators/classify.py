@@ -31,9 +31,12 @@ def project_bookings(bookings: DataFrame, columns=BOOKING_KEY_COLUMNS) -> DataFr
     return bookings.select(*columns)
 
 
-def with_nights(bookings: DataFrame, name: str = "nights") -> DataFrame:
-    """Adds check-out minus check-in in days; null if either date is null or invalid."""
-    return bookings.withColumn(name, nights_between("srch_ci", "srch_co"))
+def with_nights(bookings: DataFrame, name: str = "nights", strict: bool = False) -> DataFrame:
+    """Adds check-out minus check-in in days; null if either date is null or invalid.
+
+    ``strict`` fails the job on a booking whose two present dates are not both valid.
+    """
+    return bookings.withColumn(name, nights_between("srch_ci", "srch_co", strict))
 
 
 def with_children_flag(bookings: DataFrame) -> DataFrame:
@@ -41,10 +44,13 @@ def with_children_flag(bookings: DataFrame) -> DataFrame:
     return bookings.withColumn("children_flag", children_flag("srch_children_cnt"))
 
 
-def with_stay_class(bookings: DataFrame, nights: str = "nights") -> DataFrame:
-    """Adds ``stay_code`` and ``children_flag`` (adds ``nights`` first if absent)."""
+def with_stay_class(bookings: DataFrame, nights: str = "nights", strict: bool = False) -> DataFrame:
+    """Adds ``stay_code`` and ``children_flag`` (adds ``nights`` first if absent).
+
+    Without ``strict`` an invalid date makes an incorrect stay; with it the job fails.
+    """
     if nights not in bookings.columns:
-        bookings = with_nights(bookings, nights)
+        bookings = with_nights(bookings, nights, strict)
     return bookings.withColumns(
         {"stay_code": stay_code(nights), "children_flag": children_flag("srch_children_cnt")}
     )

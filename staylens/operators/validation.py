@@ -7,7 +7,7 @@ main path running.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import is_invalid_date_text
@@ -72,3 +72,58 @@ def repeated_ids(
         )
         .select(F.lit(source_table).alias("source_table"), "id", "copies", "files", "identical")
     )
+
+
+# Columns that describe a landed file rather than its records.
+FILE_COLUMNS = ("file_name", "landed_at")
+
+# A landed file is late when it arrives this long after its newest booking.
+DEFAULT_MAX_DELAY_HOURS = 12.0
+
+
+def _file_summaries(feed: DataFrame) -> DataFrame:
+    record = F.struct(*[F.col(c) for c in feed.columns if c not in FILE_COLUMNS])
+    as_number = "decimal(38,0)"
+    return feed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("landed_at").alias("landed_at"),
+        F.max("date_time").alias("newest_booking"),
+        F.sum(F.xxhash64(record).cast(as_number)).alias("_fp1"),
+        F.sum(F.xxhash64(F.lit("second"), record).cast(as_number)).alias("_fp2"),
+    )
+
+
+def relanded_files(feed: DataFrame) -> DataFrame:
+    """Landed files whose records repeat a file that landed earlier under another name.
+
+    Files are grouped by content: the row count and two order-independent
+    sums of 64-bit record hashes (file name and landing time excluded).  In
+    each group of two or more files, every file but the first landed (by
+    landing time, then name) is listed with the file it repeats.  A group
+    holds only the copies of one file, so the per-group window stays small.
+    """
+    files = _file_summaries(feed)
+    group = Window.partitionBy("rows", "_fp1", "_fp2")
+    first = F.min(F.struct("landed_at", "file_name")).over(group)
+    return (
+        files.withColumn("_first", first)
+        .withColumn("_copies", F.count(F.lit(1)).over(group))
+        .where((F.col("_copies") > 1) & (F.col("file_name") != F.col("_first.file_name")))
+        .select(
+            "file_name",
+            "landed_at",
+            "rows",
+            F.col("_first.file_name").alias("first_file_name"),
+            F.col("_first.landed_at").alias("first_landed_at"),
+        )
+    )
+
+
+def late_files(feed: DataFrame, max_delay_hours: float = DEFAULT_MAX_DELAY_HOURS) -> DataFrame:
+    """Landed files that arrived more than ``max_delay_hours`` after their newest booking."""
+    delay = F.timestamp_diff("MICROSECOND", F.col("newest_booking"), F.col("landed_at")) / F.lit(3.6e9)
+    return (
+        _file_summaries(feed)
+        .select("file_name", "rows", "newest_booking", "landed_at", delay.alias("delay_hours"))
+        .where(F.col("delay_hours") > F.lit(float(max_delay_hours)))
+    )

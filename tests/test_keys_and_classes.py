@@ -135,3 +135,19 @@ def test_decoding_inverts_encoding(spark, rows):
     ).collect()
     for r in out:
         assert (r["dh"], r["dl"], r["dk"]) == (r["h"], r["label"], r["kids"])
+
+
+def test_strict_mode_fails_on_invalid_dates_only_when_both_are_present(spark):
+    from pyspark.errors import PySparkException
+
+    from staylens.operators.classify import with_stay_class
+
+    schema = "id long, hotel_id long, srch_ci string, srch_co string, srch_children_cnt int"
+    fine = spark.createDataFrame(
+        [(1, 7, "2017-01-01", "2017-01-03", 0), (2, 7, None, "2017-2-3", 0), (3, 7, "junk", None, 0)], schema
+    )
+    assert [r["stay_code"] for r in with_stay_class(fine, strict=True).orderBy("id").collect()] == ["0", "5", "5"]
+    bad = spark.createDataFrame([(4, 7, "2017-2-3", "2017-02-04", 0)], schema)
+    with pytest.raises(PySparkException, match="invalid booking date"):
+        with_stay_class(bad, strict=True).collect()
+    assert with_stay_class(bad).first()["stay_code"] == "5"
