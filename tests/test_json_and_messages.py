@@ -77,3 +77,29 @@ def test_decoded_messages_keep_objects_only(spark):
     assert got[(0, 4)] == (None, "2_0_0")
     assert got[(0, 6)] == (272, None)
     assert got[(0, 3)] == (12, "1_0_0")
+
+
+def test_booking_lines_parse_on_a_stream(spark, scratch):
+    import os
+
+    folder = os.path.join(scratch, "lines")
+    os.makedirs(folder)
+    # made-up JSON booking lines, including one that is not JSON
+    with open(os.path.join(folder, "bookings-0001.json"), "w") as f:
+        f.write('{"id": 1, "hotel_id": 7, "srch_ci": "2017-01-01", "srch_co": "2017-01-04", "srch_children_cnt": "1"}\n')
+        f.write('{"id": 2, "hotel_id": "8", "srch_ci": "2017-01-01"\n')
+    with open(os.path.join(folder, "bookings-0002.json"), "w") as f:
+        f.write('{"srch_co": "2017-02-02", "id": "3", "user_id": 5, "srch_ci": "2017-02-01"}\n')
+    lines = spark.readStream.text(folder)
+    out = os.path.join(scratch, "parsed")
+    q = (
+        parse_booking_lines(lines, carry=())
+        .writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", os.path.join(scratch, "cp"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == [(1, None, "2017-01-01", "2017-01-04", None, 1, 7), (3, 5, "2017-02-01", "2017-02-02", None, None, None)]
