@@ -165,3 +165,58 @@ def test_landed_files_stream_only_accepted_names(spark, scratch):
     rows = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert [r[0] for r in rows] == [13, 14, 15, 16, 17, 18]
     assert rows[4] == (17, "1_5_0", 1.0)
+
+
+def test_stops_at_arbitrary_points_resume_to_the_same_totals(spark, scratch):
+    import random
+    import time
+
+    from staylens.operators.counts import visit_counts
+
+    rng = random.Random(11)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    days = ["2017-03-0%d" % d for d in range(1, 10)] + ["2017-3-4", None, "2017-02-30"]
+    all_rows = []
+    for f in range(10):
+        rows = [
+            (f * 100 + i, rng.choice([1, 2, 3, None]), rng.choice(days), rng.choice(days), rng.choice([0, 1, None]))
+            for i in range(rng.randint(1, 30))
+        ]
+        all_rows += rows
+        land(landing, {f"part-{f:05d}.c000": rows})
+    seed = spark.createDataFrame([(1, "0", "0", 5), (2, "5", "1", 3)], "hotel_id long, stay_code string, children_flag string, bookings long")
+    out = os.path.join(scratch, "job")
+
+    def start():
+        return visits.start_visit_counts(
+            visits.landed_bookings(spark, landing, max_files_per_trigger=1),
+            f"{out}/checkpoint", seed=seed, message_sink=ParquetLogSink(f"{out}/messages"),
+            trigger={"processingTime": "0 seconds"},
+        )
+
+    # stop after a few batches, and once right after starting, then drain
+    for wanted in (2, 0, 3):
+        q = start()
+        deadline = time.time() + 60
+        while wanted and time.time() < deadline:
+            progress = q.lastProgress
+            if progress is not None and progress["batchId"] >= wanted:
+                break
+            time.sleep(0.2)
+        q.stop()
+    q = visits.start_visit_counts(
+        visits.landed_bookings(spark, landing, max_files_per_trigger=1),
+        f"{out}/checkpoint", seed=seed, message_sink=ParquetLogSink(f"{out}/messages"),
+        trigger={"availableNow": True},
+    )
+    q.awaitTermination()
+
+    got = {r["hotelKey"]: r["count"] for r in latest_count_per_key(spark.read.parquet(f"{out}/messages"), "count").collect()}
+    feed = spark.createDataFrame(all_rows, "id long, hotel_id long, srch_ci string, srch_co string, srch_children_cnt int")
+    want = {}
+    seeds = {(1, "0", "0"): 5, (2, "5", "1"): 3}
+    for r in visit_counts(feed).collect():
+        key = f"{'null' if r['hotel_id'] is None else r['hotel_id']}_{r['stay_code']}_{r['children_flag']}"
+        want[key] = r["bookings"] + seeds.get((r["hotel_id"], r["stay_code"], r["children_flag"]), 0)
+    assert got == want
