@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -220,3 +221,47 @@ def test_stops_at_arbitrary_points_resume_to_the_same_totals(spark, scratch):
         key = f"{'null' if r['hotel_id'] is None else r['hotel_id']}_{r['stay_code']}_{r['children_flag']}"
         want[key] = r["bookings"] + seeds.get((r["hotel_id"], r["stay_code"], r["children_flag"]), 0)
     assert got == want
+
+
+def test_running_stats_of_a_varying_value_equal_the_summary_of_the_union(spark, scratch):
+    import random
+
+    from staylens.functions.dates import nights_between
+    from staylens.operators.summaries import summarize
+
+    rng = random.Random(5)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    days = ["2017-04-%02d" % d for d in range(1, 29)]
+    history, streamed = [], []
+    for i in range(120):
+        row = (i, rng.choice([1, 2]), rng.choice(days), rng.choice(days), rng.choice([0, 2]))
+        (history if i < 60 else streamed).append(row)
+    for f in range(6):
+        land(landing, {f"part-{f:05d}.c000": streamed[f * 10:(f + 1) * 10]})
+    schema = "id long, hotel_id long, srch_ci string, srch_co string, srch_children_cnt int"
+    nights = nights_between("srch_ci", "srch_co")
+
+    from staylens.operators.classify import with_stay_class
+
+    def keyed(rows):
+        return with_stay_class(spark.createDataFrame(rows, schema)).withColumn("v", nights)
+
+    keys = ["hotel_id", "stay_code", "children_flag"]
+    seed = summarize(keyed(history), keys, "v")
+    q = visits.start_running_stats(
+        visits.landed_bookings(spark, landing, max_files_per_trigger=2),
+        os.path.join(scratch, "cp"), os.path.join(scratch, "stats"), seed, {"availableNow": True}, value=nights,
+    )
+    q.awaitTermination()
+    got = visits.latest_rows(spark.read.parquet(os.path.join(scratch, "stats")), ["n", "mean", "stdev", "min", "max"])
+    got = {tuple(r[:3]): tuple(r[3:]) for r in got.collect()}
+
+    union = summarize(keyed(history + streamed), keys, "v")
+    streamed_keys = {tuple(r[:3]) for r in with_stay_class(spark.createDataFrame(streamed, schema)).select(*keys).collect()}
+    want = {tuple(r[:3]): (r["n"], r["mean"], (r["m2"] / r["n"]) ** 0.5, r["min"], r["max"]) for r in union.collect()}
+    assert set(got) == streamed_keys
+    for k, (n, mean, sd, lo, hi) in got.items():
+        wn, wmean, wsd, wlo, whi = want[k]
+        assert n == wn and lo == wlo and hi == whi
+        assert mean == pytest.approx(wmean) and sd == pytest.approx(wsd, abs=1e-9)
