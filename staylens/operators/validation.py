@@ -7,7 +7,7 @@ main path running.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import is_invalid_date_text
@@ -99,16 +99,20 @@ def relanded_files(feed: DataFrame) -> DataFrame:
     Files are grouped by content: the row count and two order-independent
     sums of 64-bit record hashes (file name and landing time excluded).  In
     each group of two or more files, every file but the first landed (by
-    landing time, then name) is listed with the file it repeats.  A group
-    holds only the copies of one file, so the per-group window stays small.
+    landing time, then name) is listed with the file it repeats.  Groups are
+    found by aggregation and joined back to the files, so even a file landed
+    very many times never puts its copies into one window.
     """
+    content = ["rows", "_fp1", "_fp2"]
     files = _file_summaries(feed)
-    group = Window.partitionBy("rows", "_fp1", "_fp2")
-    first = F.min(F.struct("landed_at", "file_name")).over(group)
+    groups = (
+        files.groupBy(*content)
+        .agg(F.count(F.lit(1)).alias("_copies"), F.min(F.struct("landed_at", "file_name")).alias("_first"))
+        .where(F.col("_copies") > 1)
+    )
     return (
-        files.withColumn("_first", first)
-        .withColumn("_copies", F.count(F.lit(1)).over(group))
-        .where((F.col("_copies") > 1) & (F.col("file_name") != F.col("_first.file_name")))
+        files.join(groups, content, "inner")
+        .where(F.col("file_name") != F.col("_first.file_name"))
         .select(
             "file_name",
             "landed_at",
