@@ -103,3 +103,30 @@ def test_booking_lines_parse_on_a_stream(spark, scratch):
     q.awaitTermination()
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == [(1, None, "2017-01-01", "2017-01-04", None, 1, 7), (3, 5, "2017-02-01", "2017-02-02", None, None, None)]
+
+
+def test_json_line_stream_feeds_the_visit_counts(spark, scratch):
+    import os
+
+    from staylens.operators.messages import latest_count_per_key
+    from staylens.streaming import visits
+    from staylens.streaming.sinks import ParquetLogSink
+
+    folder = os.path.join(scratch, "lines")
+    os.makedirs(folder)
+    # made-up JSON booking lines: numbers as text, fields in any order, one broken line
+    with open(os.path.join(folder, "bookings-0001.json"), "w") as f:
+        f.write('{"hotel_id": 7, "srch_ci": "2017-01-01", "srch_co": "2017-01-02", "srch_children_cnt": 0, "id": 1}\n')
+        f.write('{"srch_co": "2017-01-03", "id": "2", "hotel_id": "7", "srch_ci": "2017-01-01", "srch_children_cnt": "0"}\n')
+        f.write('{"id": 3, "hotel_id": 7, "srch_ci": "2017-01-01", "srch_co": "2017-01-20", "srch_children_cnt": "two"}\n')
+        f.write('{"id": 4, "hotel_id": 7\n')
+    seed = spark.createDataFrame([(7, "0", "0", 10)], "hotel_id long, stay_code string, children_flag string, bookings long")
+    out = os.path.join(scratch, "job")
+    q = visits.start_visit_counts(
+        parse_booking_lines(spark.readStream.text(folder), carry=()),
+        os.path.join(out, "cp"), seed=seed, message_sink=ParquetLogSink(os.path.join(out, "messages")),
+        trigger={"availableNow": True},
+    )
+    q.awaitTermination()
+    got = {r["hotelKey"]: r["count"] for r in latest_count_per_key(spark.read.parquet(os.path.join(out, "messages")), "count").collect()}
+    assert got == {"7_0_0": 12, "7_3_0": 1}
