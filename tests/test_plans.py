@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from helpers import data_dir
 from staylens import jobs
 from staylens.operators.classify import project_bookings
-from staylens.plans.popular import popular_stay_types
 from staylens.plans.seed import historical_seed
 from staylens.sources.tables import read_table
 
