@@ -526,9 +526,17 @@ VISIT_RESULTS_UPSERT_SQL = results.VISIT_RESULTS_UPSERT_SQL
 # Ranking the results table ------------------------------------------------------------
 
 
-def stay_ranking_report(spark: SparkSession, root: str) -> DataFrame:
-    """The results table ranked per hotel and children group, sorted for display."""
-    return ranking.stay_ranking_report(_read(spark, root, T.VISIT_RESULTS), view_name="type_results")
+def _results(spark: SparkSession, root: str, table: str | None) -> DataFrame:
+    """The results table: a catalog table by name, or ``visit_results`` under ``root``."""
+    return T.read_catalog_table(spark, table) if table else _read(spark, root, T.VISIT_RESULTS)
+
+
+def stay_ranking_report(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The results table ranked per hotel and children group, sorted for display.
+
+    The ranked rows are also registered as the temporary view ``type_results``.
+    """
+    return ranking.stay_ranking_report(_results(spark, root, table), view_name="type_results")
 
 
 _RANKED_SQL = """
@@ -542,19 +550,21 @@ STAY_RANKING_REPORT_SQL = _RANKED_SQL + " ORDER BY hotel_id, children, vCounts N
 REPORT_HEAD_SQL = STAY_RANKING_REPORT_SQL + " LIMIT 20"
 
 
-def rank_stay_types(spark: SparkSession, root: str) -> DataFrame:
+def rank_stay_types(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Every results row with its rank in its hotel and children group."""
-    return ranking.rank_stay_types(_read(spark, root, T.VISIT_RESULTS))
+    return ranking.rank_stay_types(_results(spark, root, table))
 
 
-def report_head(spark: SparkSession, root: str, n: int = ranking.DEFAULT_HEAD_ROWS) -> DataFrame:
+def report_head(
+    spark: SparkSession, root: str, n: int = ranking.DEFAULT_HEAD_ROWS, table: str | None = None
+) -> DataFrame:
     """The first ``n`` rows of the sorted ranking report."""
-    return ranking.report_head(_read(spark, root, T.VISIT_RESULTS), n)
+    return ranking.report_head(_results(spark, root, table), n)
 
 
-def most_popular_stay_type(spark: SparkSession, root: str) -> DataFrame:
+def most_popular_stay_type(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """The first-ranked stay type per hotel and children group of the results table."""
-    return ranking.most_popular_stay_type(_read(spark, root, T.VISIT_RESULTS))
+    return ranking.most_popular_stay_type(_results(spark, root, table))
 
 
 MOST_POPULAR_STAY_TYPE_SQL = f"SELECT hotel_id, children, visit_type, vCounts FROM ({_RANKED_SQL}) r WHERE rn = 1"

@@ -69,11 +69,6 @@ def merge_summaries(a: str, b: str) -> dict[str, Column]:
     }
 
 
-def summary_struct(prefix: str = "") -> Column:
-    """The summary columns (optionally prefixed) packed into one struct."""
-    return F.struct(*[F.col(f"{prefix}{f}").alias(f) for f in SUMMARY_FIELDS])
-
-
 def finish_summary(m: dict[str, Column]) -> list[Column]:
     """Public columns of a summary: ``n, mean, stdev, min, max``."""
     n = m["n"]

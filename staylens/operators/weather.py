@@ -47,11 +47,6 @@ def booking_weather_pairs(bookings: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
-def weather_rows_per_day(weather: DataFrame, name: str = "weather_rows") -> DataFrame:
-    """Number of weather rows per hotel and day text (the join multiplicity)."""
-    return weather.groupBy("hotel_id", "wthr_date").agg(F.count(F.lit(1)).alias(name))
-
-
 def duplicate_weather_days(weather: DataFrame) -> DataFrame:
     """Hotel-days with more than one weather row, with their distinct readings and range."""
     t = F.col("avg_tmpr_c")

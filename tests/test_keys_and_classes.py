@@ -151,3 +151,13 @@ def test_strict_mode_fails_on_invalid_dates_only_when_both_are_present(spark):
     with pytest.raises(PySparkException, match="invalid booking date"):
         with_stay_class(bad, strict=True).collect()
     assert with_stay_class(bad).first()["stay_code"] == "5"
+
+
+def test_date_validity(spark):
+    from staylens.functions.dates import is_invalid_date_text, is_valid_date_text
+
+    texts = ["2017-01-31", "2017-02-31", "2017-2-3", " 2017-01-01", "2017/01/01", "", "2017-00-10", "2017-01-32", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(is_valid_date_text("t").alias("ok"), is_invalid_date_text("t").alias("bad")).collect()
+    assert [r["ok"] for r in rows] == [True, True, False, False, False, False, False, False, None]
+    assert [r["bad"] for r in rows] == [False, False, True, True, True, True, True, True, False]

@@ -81,3 +81,15 @@ def test_replayed_messages_change_nothing(spark):
     once = rows(latest_count_per_key(log))
     replayed = rows(latest_count_per_key(log.unionByName(log.withColumn("log_offset", F.col("log_offset") + 10**9))))
     assert once == replayed
+
+
+def test_ranking_reads_the_results_table_from_the_catalog(spark, scratch):
+    root = data_dir("sf0.001")
+    name = table(spark, scratch)
+    jobs.visit_results_job(spark, root, name)
+    report = jobs.stay_ranking_report(spark, root, table=name)
+    assert report.count() == spark.table(name).count()
+    top = jobs.most_popular_stay_type(spark, root, table=name)
+    groups = spark.table(name).select("hotel_id", "children").distinct().count()
+    assert top.count() == groups
+    assert spark.sql("SELECT count(*) FROM type_results").first()[0] == report.count()
