@@ -265,3 +265,22 @@ def test_running_stats_of_a_varying_value_equal_the_summary_of_the_union(spark,
         wn, wmean, wsd, wlo, whi = want[k]
         assert n == wn and lo == wlo and hi == whi
         assert mean == pytest.approx(wmean) and sd == pytest.approx(wsd, abs=1e-9)
+
+
+def test_state_partitions_are_fixed_at_first_start(spark, scratch):
+    import json
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    land(landing, FIRST_LANDING)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    cp = os.path.join(scratch, "cp")
+    q = visits.start_visit_counts(
+        visits.landed_bookings(spark, landing), cp, seed=seed_of(spark),
+        update_log=os.path.join(scratch, "updates"), trigger={"availableNow": True}, state_partitions=3,
+    )
+    q.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    with open(os.path.join(cp, "offsets", "0")) as f:
+        meta = json.loads(f.read().splitlines()[1])
+    assert meta["conf"]["spark.sql.shuffle.partitions"] == "3"
