@@ -41,6 +41,7 @@ def main(argv=None) -> None:
     run.add_argument("--root", required=True, help="folder holding the <table>.parquet tables")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=0, help="print the first N rows instead")
+    run.add_argument("--table", help="results table in the session catalog (results and ranking jobs)")
 
     stream = sub.add_parser("stream", help="start the seeded visit-count stream")
     stream.add_argument("--root", required=True, help="folder holding the history tables for the seed")
@@ -56,7 +57,10 @@ def main(argv=None) -> None:
 
     spark = SparkSession.builder.appName(f"staylens-{args.command}").getOrCreate()
     if args.command == "run":
-        df = batch_jobs()[args.job](spark, args.root)
+        job = batch_jobs()[args.job]
+        if args.table and "table" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} does not take --table")
+        df = job(spark, args.root, table=args.table) if args.table else job(spark, args.root)
         if args.show:
             df.show(args.show, truncate=False)
         elif args.out:

@@ -18,3 +18,16 @@ def test_run_writes_the_result(spark, scratch):
     out = os.path.join(scratch, "popular")
     main(["run", "popular_stay_types", "--root", data_dir("sf0.001"), "--out", out])
     assert spark.read.parquet(out).count() == 191
+
+
+def test_results_job_appends_to_a_named_table(spark, scratch):
+    import uuid
+
+    from staylens.sources.results import create_results_table
+
+    name = f"results_{uuid.uuid4().hex[:8]}"
+    create_results_table(spark, name, os.path.join(scratch, name))
+    main(["run", "visit_results_job", "--root", data_dir("sf0.001"), "--table", name, "--show", "1"])
+    main(["run", "most_popular_stay_type", "--root", data_dir("sf0.001"), "--table", name, "--out", os.path.join(scratch, "top")])
+    assert spark.table(name).count() == 123
+    assert spark.read.parquet(os.path.join(scratch, "top")).count() > 0
