@@ -50,6 +50,7 @@ def main(argv=None) -> None:
     stream.add_argument("--glob", default="*c000", help="accepted file names")
     stream.add_argument("--interval", default="10 seconds", help="micro-batch interval")
     stream.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
+    stream.add_argument("--state-partitions", type=int, default=None, help="state partitions of a new checkpoint")
     stream.add_argument("--messages", help="Parquet message log folder")
     stream.add_argument("--kafka-servers", help="Kafka bootstrap servers")
     stream.add_argument("--topic", default="stay_visit_counts")
@@ -85,6 +86,7 @@ def main(argv=None) -> None:
         message_sink=sink,
         trigger={"processingTime": args.interval},
         name="visit_counts",
+        state_partitions=args.state_partitions,
     )
     query.awaitTermination()
 
