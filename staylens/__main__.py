@@ -49,6 +49,7 @@ def main(argv=None) -> None:
     stream.add_argument("--checkpoint", required=True, help="shared folder for the stream checkpoint")
     stream.add_argument("--glob", default="*c000", help="accepted file names")
     stream.add_argument("--interval", default="10 seconds", help="micro-batch interval")
+    stream.add_argument("--drain", action="store_true", help="process what has landed, then stop")
     stream.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
     stream.add_argument("--state-partitions", type=int, default=None, help="state partitions of a new checkpoint")
     stream.add_argument("--messages", help="Parquet message log folder")
@@ -84,11 +85,13 @@ def main(argv=None) -> None:
         args.checkpoint,
         seed=jobs.stored_seed(spark, args.root),
         message_sink=sink,
-        trigger={"processingTime": args.interval},
+        trigger={"availableNow": True} if args.drain else {"processingTime": args.interval},
         name="visit_counts",
         state_partitions=args.state_partitions,
     )
     query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
 
 if __name__ == "__main__":
