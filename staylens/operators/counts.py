@@ -7,12 +7,12 @@ row per task and key, not its raw rows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.stays import VISIT_KEY_COLUMNS, stay_label
 from staylens.operators.classify import with_nights, with_stay_class
+from staylens.workspace import ensure_checkpoint_dir
 
 # Relative standard deviation of the distinct-guest sketch (HyperLogLog++).
 # Keys that keep their sketch are large, where 5% is five deviations away.
@@ -61,19 +61,21 @@ def approx_distinct_guests(
     set is one lost guest per register collision, which is a large relative
     error for a handful of guests, so keys whose estimate is below
     ``exact_below`` are recounted exactly; large and hot keys keep their
-    sketch.  The per-key sketch table (one row per key) is cached and its
-    small keys counted: up to ``broadcast_keys`` of them are broadcast, so
-    the recount filters bookings map-side without a shuffle; beyond that the
-    recount falls back to a shuffle join.
+    sketch.  The per-key sketch table (one row per key) is checkpointed to
+    the shared folder, which lets adaptive execution size its partitions,
+    and its small keys are counted: up to ``broadcast_keys`` of them are
+    broadcast, so the recount filters bookings map-side without a shuffle;
+    beyond that the recount falls back to a shuffle join.
     """
     key = F.struct(*VISIT_KEY_COLUMNS).alias("_key")  # struct equality treats null fields as equal
     classified = with_stay_class(
         bookings.select("hotel_id", "user_id", "srch_ci", "srch_co", "srch_children_cnt")
     ).select(*VISIT_KEY_COLUMNS, "user_id")
+    ensure_checkpoint_dir(bookings.sparkSession)
     sketched = (
         classified.groupBy(*VISIT_KEY_COLUMNS)
         .agg(F.count(F.lit(1)).alias("bookings"), F.approx_count_distinct("user_id", rsd).alias("estimate"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint(eager=True)
     )
     small = sketched.where(F.col("estimate") < exact_below).select(key)
     if small.count() <= broadcast_keys:
