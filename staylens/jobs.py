@@ -13,12 +13,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staylens.functions.dates import DATE_TEXT_PATTERN_SQL, nights_sql
 from staylens.functions.jsonfields import json_object_sql, text_field_sql, whole_number_field_sql
 from staylens.functions.stays import (
     decode_children_sql,
+    encode_visit_key,
     decode_hotel_id_sql,
     decode_stay_type_sql,
     hotel_text_sql,
@@ -371,9 +371,11 @@ WHERE (epoch_us(landed_at) - epoch_us(newest_booking)) / 3.6e9 > {validation.DEF
 
 def encode_count_messages(spark: SparkSession, root: str) -> DataFrame:
     """Count messages for per-key counts over all landed bookings (no seed, every file)."""
-    keyed = classify.with_visit_key(_read(spark, root, T.BOOKING_FEED))
-    per_key = keyed.groupBy("hotelKey").agg(F.count(F.lit(1)).alias("count"))
-    return messages.encode_count_messages(per_key)
+    per_key = counts.visit_counts(_read(spark, root, T.BOOKING_FEED), "count")
+    keyed = per_key.select(
+        encode_visit_key("hotel_id", "stay_code", "children_flag").alias("hotelKey"), "count"
+    )
+    return messages.encode_count_messages(keyed)
 
 
 ENCODE_COUNT_MESSAGES_SQL = f"""
