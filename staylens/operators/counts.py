@@ -14,12 +14,14 @@ from staylens.functions.stays import VISIT_KEY_COLUMNS, stay_label
 from staylens.operators.classify import with_nights, with_stay_class
 from staylens.workspace import ensure_checkpoint_dir
 
-# Relative standard deviation of the distinct-guest sketch (HyperLogLog++).
-# Keys that keep their sketch are large, where 5% is five deviations away.
-DISTINCT_GUESTS_RSD = 0.01
+# Size of the distinct-guest sketch (Apache DataSketches HLL, 2^16 buckets).
+# A sketch keeps exact hashes while its key is small and turns into a
+# fixed-size sketch with about 0.4% standard error only for large keys, so
+# a task's sketch memory grows with the rows it reads, not with 2^16 per key.
+DISTINCT_GUESTS_LG_K = 16
 
-# Keys whose sketched guest count is below this are counted exactly.
-EXACT_GUESTS_BELOW = 1000
+# Keys whose sketched guest count is below this are recounted exactly.
+EXACT_GUESTS_BELOW = 64
 
 # At most this many small keys are broadcast for the exact recount
 # (three narrow columns each, tens of megabytes at most).
@@ -51,17 +53,17 @@ def stay_class_totals(bookings: DataFrame) -> DataFrame:
 
 def approx_distinct_guests(
     bookings: DataFrame,
-    rsd: float = DISTINCT_GUESTS_RSD,
+    lg_k: int = DISTINCT_GUESTS_LG_K,
     exact_below: int = EXACT_GUESTS_BELOW,
     broadcast_keys: int = BROADCAST_SMALL_KEYS,
 ) -> DataFrame:
     """Exact bookings and distinct non-null ``user_id`` per visit key, sketched where large.
 
-    Every key is sketched with HyperLogLog++.  A sketch's error on a small
-    set is one lost guest per register collision, which is a large relative
-    error for a handful of guests, so keys whose estimate is below
-    ``exact_below`` are recounted exactly; large and hot keys keep their
-    sketch.  The per-key sketch table (one row per key) is checkpointed to
+    Every key is sketched with a mergeable HLL sketch (combined map-side, so
+    a hot key sends one sketch per task).  On a handful of guests a single
+    hash collision is already a large relative error, so keys whose
+    estimate is below ``exact_below`` are recounted exactly; large and hot
+    keys keep their sketch.  The per-key sketch table (one row per key) is checkpointed to
     the shared folder, which lets adaptive execution size its partitions,
     and its small keys are counted: up to ``broadcast_keys`` of them are
     broadcast, so the recount filters bookings map-side without a shuffle;
@@ -74,7 +76,10 @@ def approx_distinct_guests(
     ensure_checkpoint_dir(bookings.sparkSession)
     sketched = (
         classified.groupBy(*VISIT_KEY_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("bookings"), F.approx_count_distinct("user_id", rsd).alias("estimate"))
+        .agg(
+            F.count(F.lit(1)).alias("bookings"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("estimate"),
+        )
         .checkpoint(eager=True)
     )
     small = sketched.where(F.col("estimate") < exact_below).select(key)
