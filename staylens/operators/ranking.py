@@ -17,18 +17,20 @@ DEFAULT_HEAD_ROWS = 20
 GROUP_COLUMNS = ("hotel_id", "children")
 
 
-def stay_rank_window(count_col: str = "vCounts") -> Window:
-    return Window.partitionBy(*GROUP_COLUMNS).orderBy(
+def stay_rank_window(count_col: str = "vCounts", group=GROUP_COLUMNS) -> Window:
+    return Window.partitionBy(*group).orderBy(
         F.col(count_col).desc_nulls_last(), F.col("visit_type").asc_nulls_last()
     )
 
 
-def rank_stay_types(results: DataFrame, count_col: str = "vCounts") -> DataFrame:
+def rank_stay_types(results: DataFrame, count_col: str = "vCounts", group=GROUP_COLUMNS) -> DataFrame:
     """Adds ``rn``: 1 for the most visited stay type of each (hotel_id, children) group.
 
-    Every row is kept, repeated rows included.
+    Every row is kept, repeated rows included.  ``group`` may name other
+    columns that identify the same groups (such as the typed hotel id and
+    children flag), so the window can reuse an existing partitioning.
     """
-    return results.withColumn("rn", F.row_number().over(stay_rank_window(count_col)))
+    return results.withColumn("rn", F.row_number().over(stay_rank_window(count_col, group)))
 
 
 def sort_report(ranked: DataFrame, count_col: str = "vCounts") -> DataFrame:

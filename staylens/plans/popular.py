@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.stays import (
-    VISIT_KEY_COLUMNS,
     children_label,
     children_label_sql,
     hotel_text,
@@ -23,7 +22,13 @@ from staylens.functions.stays import (
 )
 from staylens.operators.counts import visit_counts
 from staylens.operators.ranking import rank_stay_types, sort_report
-from staylens.plans.seed import HISTORICAL_SEED_SQL, classified_sql
+from staylens.plans.seed import (
+    CLASS_COLUMNS,
+    HISTORICAL_SEED_SQL,
+    classified_sql,
+    hotel_class_counts,
+    pivot_by_hotel,
+)
 from staylens.sources.tables import DEFAULT_FILE_SUFFIX, accepted_feed_rows
 
 
@@ -32,39 +37,51 @@ def streamed_counts(feed: DataFrame, suffix: str = DEFAULT_FILE_SUFFIX) -> DataF
     return visit_counts(accepted_feed_rows(feed, suffix))
 
 
-def seeded_totals(seed: DataFrame, streamed: DataFrame, include_seed_only: bool = False) -> DataFrame:
-    """Seed count plus streamed count per key, as ``vCounts``.
-
-    Keys come from the stream alone unless ``include_seed_only``.  A null
-    hotel id is a key of its own that no seed row matches.
-    """
-    s = seed.withColumnRenamed("bookings", "seed_n")
-    t = streamed.withColumnRenamed("bookings", "stream_n")
-    how = "full_outer" if include_seed_only else "left_outer"
-    joined = t.join(s, list(VISIT_KEY_COLUMNS), how)
-    total = F.coalesce(F.col("stream_n"), F.lit(0)) + F.coalesce(F.col("seed_n"), F.lit(0))
-    return joined.select(*VISIT_KEY_COLUMNS, total.cast("long").alias("vCounts"))
-
-
-def label_totals(totals: DataFrame) -> DataFrame:
-    """Visit totals in results-table form: hotel id text, stay label, children label, count."""
-    return totals.select(
-        hotel_text("hotel_id").alias("hotel_id"),
-        stay_label("stay_code").alias("visit_type"),
-        children_label("children_flag").alias("children"),
-        "vCounts",
-    )
-
-
 def popular_stay_types(
     seed: DataFrame,
     feed: DataFrame,
     include_seed_only: bool = False,
     suffix: str = DEFAULT_FILE_SUFFIX,
 ) -> DataFrame:
-    """Ranked, sorted stay types per hotel and children group from seed plus stream."""
-    totals = seeded_totals(seed, streamed_counts(feed, suffix), include_seed_only)
-    return sort_report(rank_stay_types(label_totals(totals)))
+    """Ranked, sorted stay types per hotel and children group from seed plus stream.
+
+    Both sides are counted per hotel with one counter per stay class and
+    children flag (a hotel has at most ten visit keys), so the stream counts
+    are combined map-side into one partial row per task and hotel, the seed
+    joins them on the hotel alone, and the ranking window, which groups by
+    hotel and children flag, reuses that hash partitioning instead of
+    shuffling again.  Only the final display sort adds an exchange.  Keys
+    come from the stream alone unless ``include_seed_only``; a null hotel
+    id is a key of its own that no seed row matches.
+    """
+    stream = hotel_class_counts(accepted_feed_rows(feed, suffix))
+    stream = stream.select("hotel_id", *[F.col(c).alias(f"s_{c}") for c in CLASS_COLUMNS])
+    seeded = pivot_by_hotel(seed).select("hotel_id", *[F.col(c).alias(f"h_{c}") for c in CLASS_COLUMNS])
+    joined = stream.join(seeded, "hotel_id", "full_outer" if include_seed_only else "left_outer")
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(c.split("_")[1]).alias("stay_code"),
+                F.lit(c.split("_")[2]).alias("children_flag"),
+                F.coalesce(F.col(f"s_{c}"), F.lit(0)).alias("stream_n"),
+                F.coalesce(F.col(f"h_{c}"), F.lit(0)).alias("seed_n"),
+            )
+            for c in CLASS_COLUMNS
+        ]
+    )
+    keys = joined.select("hotel_id", F.inline(entries))
+    keep = (F.col("stream_n") + F.col("seed_n") > 0) if include_seed_only else (F.col("stream_n") > 0)
+    totals = keys.where(keep).select(
+        "hotel_id",
+        "children_flag",
+        stay_label("stay_code").alias("visit_type"),
+        children_label("children_flag").alias("children"),
+        (F.col("stream_n") + F.col("seed_n")).cast("long").alias("vCounts"),
+    )
+    ranked = rank_stay_types(totals, group=("hotel_id", "children_flag"))
+    return sort_report(
+        ranked.select(hotel_text("hotel_id").alias("hotel_id"), "visit_type", "children", "vCounts", "rn")
+    )
 
 
 # The same results as DuckDB SQL (used by the tests).

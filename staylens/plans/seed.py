@@ -39,7 +39,7 @@ DEFAULT_SEED_YEAR = 2016
 CLASS_COLUMNS = tuple(f"n_{code}_{flag}" for code in STAY_CODES for flag in CHILDREN_FLAGS)
 
 
-def _class_counters() -> list:
+def class_counters() -> list:
     code, flag = F.col("stay_code"), F.col("children_flag")
     return [
         F.count_if((code == c) & (flag == f)).alias(f"n_{c}_{f}")
@@ -48,7 +48,7 @@ def _class_counters() -> list:
     ]
 
 
-def _unpivot_classes(df: DataFrame, keys, counters=CLASS_COLUMNS, name: str = "bookings") -> DataFrame:
+def unpivot_classes(df: DataFrame, keys, counters=CLASS_COLUMNS, name: str = "bookings") -> DataFrame:
     entries = F.array(
         *[
             F.struct(
@@ -62,6 +62,24 @@ def _unpivot_classes(df: DataFrame, keys, counters=CLASS_COLUMNS, name: str = "b
     return df.select(*keys, F.inline(entries)).where(F.col(name) > 0)
 
 
+def hotel_class_counts(bookings: DataFrame) -> DataFrame:
+    """Bookings per hotel (a null hotel is a row of its own) with one counter per class and flag."""
+    b = bookings.select("hotel_id", "srch_ci", "srch_co", "srch_children_cnt")
+    return with_stay_class(b).groupBy("hotel_id").agg(*class_counters())
+
+
+def pivot_by_hotel(rows: DataFrame, count_col: str = "bookings") -> DataFrame:
+    """Per-key counts turned into one row per hotel with one counter per class and flag."""
+    code, flag, n = F.col("stay_code"), F.col("children_flag"), F.col(count_col)
+    return rows.groupBy("hotel_id").agg(
+        *[
+            F.sum(F.when((code == c) & (flag == f), n).otherwise(F.lit(0))).alias(f"n_{c}_{f}")
+            for c in STAY_CODES
+            for f in CHILDREN_FLAGS
+        ]
+    )
+
+
 def hotel_day_class_counts(bookings: DataFrame) -> DataFrame:
     """Bookings per (hotel_id, srch_ci) with one counter per stay class and children flag.
 
@@ -70,7 +88,7 @@ def hotel_day_class_counts(bookings: DataFrame) -> DataFrame:
     b = bookings.select("hotel_id", "srch_ci", "srch_co", "srch_children_cnt").where(
         F.col("hotel_id").isNotNull() & F.col("srch_ci").isNotNull()
     )
-    return with_stay_class(b).groupBy("hotel_id", "srch_ci").agg(*_class_counters())
+    return with_stay_class(b).groupBy("hotel_id", "srch_ci").agg(*class_counters())
 
 
 def warm_day_multiplicity(weather: DataFrame, threshold: float = DEFAULT_THRESHOLD_C) -> DataFrame:
@@ -96,7 +114,7 @@ def historical_seed(
     per_hotel = paired.groupBy("hotel_id").agg(
         *[F.sum(F.col(c) * F.col("k")).alias(c) for c in CLASS_COLUMNS]
     )
-    return _unpivot_classes(per_hotel, ["hotel_id"])
+    return unpivot_classes(per_hotel, ["hotel_id"])
 
 
 def seed_stats(seed: DataFrame, value: float = 1.0) -> DataFrame:
