@@ -81,3 +81,16 @@ def test_projection_takes_columns_by_name_in_either_layout(spark, root):
     assert feed.where(F.col("srch_ci").startswith(" ")).count() == read_table(spark, root, "booking_feed").where(
         F.col("srch_ci").startswith(" ")
     ).count()
+
+
+def test_popular_stay_types_ranks_without_another_shuffle(spark, root):
+    from staylens.plans.popular import popular_stay_types
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = popular_stay_types(jobs.stored_seed(spark, root), read_table(spark, root, "booking_feed"))
+        text = plan_text(df)
+        # stream per hotel, seed per hotel, display sort: the join and the window add none
+        assert sum(1 for line in text.splitlines() if "Exchange" in line and "Broadcast" not in line) == 3
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
