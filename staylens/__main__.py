@@ -28,7 +28,7 @@ def batch_jobs() -> dict:
         if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != jobs.__name__:
             continue
         params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "root"] and name not in {"stored_seed", "new_results_table", "seed_location"}:
+        if params[:2] == ["spark", "root"] and name not in {"stored_seed", "stored_seed_by_hotel", "new_results_table", "seed_location"}:
             found[name] = fn
     return found
 

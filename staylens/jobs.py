@@ -166,7 +166,9 @@ FROM hotel_weather GROUP BY hotel_id, wthr_date HAVING count(*) > 1
 
 
 # Layout version of stored seeds; a new layout is stored beside older ones.
-SEED_LAYOUT = "v1"
+# The seed is stored as one row per hotel with one counter per stay class
+# and children flag.
+SEED_LAYOUT = "v2"
 
 
 def seed_location(spark: SparkSession, root: str, year: int, threshold: float) -> str:
@@ -177,11 +179,19 @@ def seed_location(spark: SparkSession, root: str, year: int, threshold: float) -
 def stored_seed(
     spark: SparkSession, root: str, year: int = DEFAULT_SEED_YEAR, threshold: float = 0.0
 ) -> DataFrame:
-    """The history seed, computed once and kept in the shared folder.
+    """The history seed per visit key (``hotel_id, stay_code, children_flag, bookings``).
 
-    A stream restarted from its checkpoint reads the same seed values
-    instead of recomputing them from a history that may have changed.
+    Computed once and kept in the shared folder, so a stream restarted from
+    its checkpoint reads the same seed values instead of recomputing them
+    from a history that may have changed.
     """
+    return seed.seed_rows(stored_seed_by_hotel(spark, root, year, threshold))
+
+
+def stored_seed_by_hotel(
+    spark: SparkSession, root: str, year: int = DEFAULT_SEED_YEAR, threshold: float = 0.0
+) -> DataFrame:
+    """The stored history seed as it is kept: one row per hotel with class counters."""
     path = seed_location(spark, root, year, threshold)
     jvm = spark._jvm
     final = jvm.org.apache.hadoop.fs.Path(path)
@@ -190,7 +200,7 @@ def stored_seed(
         # Written whole to a private folder, then renamed into place in one
         # step: a crashed or concurrent writer never leaves a partial seed.
         staging = f"{path}.writing-{uuid.uuid4().hex}"
-        computed = seed.historical_seed(
+        computed = seed.historical_seed_by_hotel(
             _read(spark, root, T.BOOKINGS), _read(spark, root, T.HOTEL_WEATHER), year, threshold
         )
         computed.write.parquet(staging)
@@ -245,7 +255,7 @@ HISTORY_ONLY_KEYS_SQL = popular.HISTORY_ONLY_KEYS_SQL
 
 def popular_stay_types(spark: SparkSession, root: str) -> DataFrame:
     """Stay types ranked per hotel and children group from the seed plus landed bookings."""
-    return popular.popular_stay_types(stored_seed(spark, root), _read(spark, root, T.BOOKING_FEED))
+    return popular.popular_stay_types(stored_seed_by_hotel(spark, root), _read(spark, root, T.BOOKING_FEED))
 
 
 POPULAR_STAY_TYPES_SQL = popular.POPULAR_STAY_TYPES_SQL
@@ -254,7 +264,7 @@ POPULAR_STAY_TYPES_SQL = popular.POPULAR_STAY_TYPES_SQL
 def popular_stay_types_with_seed_only(spark: SparkSession, root: str) -> DataFrame:
     """As :func:`popular_stay_types`, ranking keys seen only in the seed as well."""
     return popular.popular_stay_types(
-        stored_seed(spark, root), _read(spark, root, T.BOOKING_FEED), include_seed_only=True
+        stored_seed_by_hotel(spark, root), _read(spark, root, T.BOOKING_FEED), include_seed_only=True
     )
 
 

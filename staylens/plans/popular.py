@@ -27,7 +27,6 @@ from staylens.plans.seed import (
     HISTORICAL_SEED_SQL,
     classified_sql,
     hotel_class_counts,
-    pivot_by_hotel,
 )
 from staylens.sources.tables import DEFAULT_FILE_SUFFIX, accepted_feed_rows
 
@@ -38,13 +37,16 @@ def streamed_counts(feed: DataFrame, suffix: str = DEFAULT_FILE_SUFFIX) -> DataF
 
 
 def popular_stay_types(
-    seed: DataFrame,
+    seed_by_hotel: DataFrame,
     feed: DataFrame,
     include_seed_only: bool = False,
     suffix: str = DEFAULT_FILE_SUFFIX,
 ) -> DataFrame:
     """Ranked, sorted stay types per hotel and children group from seed plus stream.
 
+    ``seed_by_hotel`` holds the seed as per-hotel class counters (as stored,
+    or from :func:`staylens.plans.seed.pivot_by_hotel` for per-key rows).
+
     Both sides are counted per hotel with one counter per stay class and
     children flag (a hotel has at most ten visit keys), so the stream counts
     are combined map-side into one partial row per task and hotel, the seed
@@ -56,7 +58,7 @@ def popular_stay_types(
     """
     stream = hotel_class_counts(accepted_feed_rows(feed, suffix))
     stream = stream.select("hotel_id", *[F.col(c).alias(f"s_{c}") for c in CLASS_COLUMNS])
-    seeded = pivot_by_hotel(seed).select("hotel_id", *[F.col(c).alias(f"h_{c}") for c in CLASS_COLUMNS])
+    seeded = seed_by_hotel.select("hotel_id", *[F.col(c).alias(f"h_{c}") for c in CLASS_COLUMNS])
     joined = stream.join(seeded, "hotel_id", "full_outer" if include_seed_only else "left_outer")
     entries = F.array(
         *[

@@ -101,20 +101,32 @@ def warm_day_multiplicity(weather: DataFrame, threshold: float = DEFAULT_THRESHO
     )
 
 
-def historical_seed(
+def historical_seed_by_hotel(
     bookings: DataFrame,
     weather: DataFrame,
     year: int = DEFAULT_SEED_YEAR,
     threshold: float = DEFAULT_THRESHOLD_C,
 ) -> DataFrame:
-    """Warm-day history bookings per (hotel_id, stay_code, children_flag) as ``bookings``."""
+    """Warm-day history bookings per hotel, one counter per stay class and children flag."""
     days = hotel_day_class_counts(bookings_of_year(bookings, year))
     warm = warm_day_multiplicity(weather, threshold)
     paired = days.join(warm, ["hotel_id", "srch_ci"], "inner")
-    per_hotel = paired.groupBy("hotel_id").agg(
-        *[F.sum(F.col(c) * F.col("k")).alias(c) for c in CLASS_COLUMNS]
-    )
-    return unpivot_classes(per_hotel, ["hotel_id"])
+    return paired.groupBy("hotel_id").agg(*[F.sum(F.col(c) * F.col("k")).alias(c) for c in CLASS_COLUMNS])
+
+
+def historical_seed(
+    bookings: DataFrame,
+    weather: DataFrame,
+    year: int = DEFAULT_SEED_YEAR,
+    threshold: float = DEFAULT_THRESHOLD_C,
+) -> DataFrame:
+    """Warm-day history bookings per (hotel_id, stay_code, children_flag) as ``bookings``."""
+    return seed_rows(historical_seed_by_hotel(bookings, weather, year, threshold))
+
+
+def seed_rows(by_hotel: DataFrame) -> DataFrame:
+    """Per-hotel class counters as one row per visit key with a positive count (no shuffle)."""
+    return unpivot_classes(by_hotel, ["hotel_id"])
 
 
 def seed_stats(seed: DataFrame, value: float = 1.0) -> DataFrame:

@@ -88,9 +88,9 @@ def test_popular_stay_types_ranks_without_another_shuffle(spark, root):
 
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        df = popular_stay_types(jobs.stored_seed(spark, root), read_table(spark, root, "booking_feed"))
+        df = popular_stay_types(jobs.stored_seed_by_hotel(spark, root), read_table(spark, root, "booking_feed"))
         text = plan_text(df)
-        # stream per hotel, seed per hotel, display sort: the join and the window add none
+        # stream per hotel, the stored seed to meet it, display sort: the window adds none
         assert sum(1 for line in text.splitlines() if "Exchange" in line and "Broadcast" not in line) == 3
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
