@@ -284,3 +284,21 @@ def test_state_partitions_are_fixed_at_first_start(spark, scratch):
     with open(os.path.join(cp, "offsets", "0")) as f:
         meta = json.loads(f.read().splitlines()[1])
     assert meta["conf"]["spark.sql.shuffle.partitions"] == "3"
+
+
+def test_per_record_rows_across_history_blocks(spark):
+    # a made-up update log: one key rising over seven batches, another with a replayed row
+    rows = [
+        (1, "0", "0", b, s, s + 5)
+        for b, s in [(0, 2), (1, 3), (2, 3), (3, 7), (4, 8), (5, 8), (6, 12)]
+    ] + [(None, "5", "1", 2, 1, 1), (None, "5", "1", 2, 1, 1), (None, "5", "1", 6, 4, 4)]
+    log = spark.createDataFrame(
+        rows, "hotel_id long, stay_code string, children_flag string, batch_id long, streamed long, count long"
+    )
+    for block in (1, 2, 3, 100):
+        got = sorted(tuple(r) for r in visits.per_record_updates(log, chunk_rows=2, batches_per_block=block).collect())
+        want = sorted(
+            [(0, "1_0_0", 7)] * 2 + [(1, "1_0_0", 8)] + [(3, "1_0_0", 12)] * 4 + [(4, "1_0_0", 13)]
+            + [(6, "1_0_0", 17)] * 4 + [(2, "null_5_1", 1)] + [(6, "null_5_1", 4)] * 3
+        )
+        assert got == want, block
