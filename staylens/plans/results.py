@@ -26,11 +26,14 @@ def visit_result_rows(messages: DataFrame) -> DataFrame:
     return decode_visit_keys(latest).select(*RESULTS_COLUMNS)
 
 
-def merge_results(existing: DataFrame, new: DataFrame) -> DataFrame:
+def merge_results(existing: DataFrame, new: DataFrame, keep_larger: bool = False) -> DataFrame:
     """One row per (hotel_id, visit_type, children) group.
 
     Where new rows hold the group, their largest count wins; otherwise the
     group keeps the largest of its existing counts (null only if all are).
+    With ``keep_larger`` the group keeps the largest count of both sides,
+    which suits runs that read only the messages that arrived since the
+    last run: a stale replayed count can then never lower a total.
     One shuffle over the union of both sides.
     """
     tagged = existing.select(*RESULTS_COLUMNS, F.lit(False).alias("is_new")).unionByName(
@@ -41,7 +44,10 @@ def merge_results(existing: DataFrame, new: DataFrame) -> DataFrame:
         F.max(F.when(F.col("is_new"), F.col("vCounts"))).alias("new_max"),
         F.max(F.when(~F.col("is_new"), F.col("vCounts"))).alias("old_max"),
     )
-    counts = F.when(F.col("has_new"), F.col("new_max")).otherwise(F.col("old_max"))
+    if keep_larger:
+        counts = F.greatest(F.col("new_max"), F.col("old_max"))
+    else:
+        counts = F.when(F.col("has_new"), F.col("new_max")).otherwise(F.col("old_max"))
     return merged.select(*GROUP_COLUMNS, counts.alias("vCounts"))
 
 

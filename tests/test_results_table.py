@@ -93,3 +93,13 @@ def test_ranking_reads_the_results_table_from_the_catalog(spark, scratch):
     groups = spark.table(name).select("hotel_id", "children").distinct().count()
     assert top.count() == groups
     assert spark.sql("SELECT count(*) FROM type_results").first()[0] == report.count()
+
+
+def test_merge_keeping_the_larger_count_ignores_stale_replays(spark):
+    schema = "hotel_id string, visit_type string, children string, vCounts long"
+    # made-up counts: a stale replay (9) arrives after the table already holds 11
+    old = spark.createDataFrame([("1", "short stay", "no children", 11), ("2", "long stay", "-", None)], schema)
+    new = spark.createDataFrame([("1", "short stay", "no children", 9), ("2", "long stay", "-", 3)], schema)
+    got = {r[0]: r[3] for r in merge_results(old, new, keep_larger=True).collect()}
+    assert got == {"1": 11, "2": 3}
+    assert {r[0]: r[3] for r in merge_results(old, new).collect()} == {"1": 9, "2": 3}
