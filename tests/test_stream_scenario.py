@@ -302,3 +302,24 @@ def test_per_record_rows_across_history_blocks(spark):
             + [(6, "1_0_0", 17)] * 4 + [(2, "null_5_1", 1)] + [(6, "null_5_1", 4)] * 3
         )
         assert got == want, block
+
+
+def test_cached_seed_is_released_when_the_stream_ends(spark, scratch):
+    import time
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    land(landing, FIRST_LANDING)
+    seed = seed_of(spark)
+    q = visits.start_visit_counts(
+        visits.landed_bookings(spark, landing), os.path.join(scratch, "cp"), seed=seed,
+        update_log=os.path.join(scratch, "updates"), trigger={"availableNow": True},
+    )
+    q.awaitTermination()
+    from staylens.streaming.visits import _RELEASERS
+
+    releaser = _RELEASERS[id(spark)]
+    deadline = time.time() + 30
+    while str(q.id) in releaser.cached and time.time() < deadline:
+        time.sleep(0.2)
+    assert str(q.id) not in releaser.cached
