@@ -26,9 +26,10 @@ from staylens.functions.stays import (
     STAY_CODES,
     VISIT_KEY_COLUMNS,
     children_flag_sql,
+    stay_code,
     stay_code_sql,
 )
-from staylens.operators.classify import with_stay_class
+from staylens.operators.classify import with_children_flag, with_nights, with_stay_class
 from staylens.operators.summaries import constant_summary, finish_summary
 from staylens.operators.weather import DEFAULT_THRESHOLD_C, warm_days
 from staylens.sources.tables import bookings_of_year
@@ -149,11 +150,10 @@ def stay_length_stats(
     partial summaries merge exactly.
     """
     b = bookings_of_year(bookings, year).select("hotel_id", "srch_ci", "srch_co", "srch_children_cnt")
-    b = with_stay_class(b.where(F.col("hotel_id").isNotNull() & F.col("srch_ci").isNotNull()))
-    profile = b.groupBy("hotel_id", "srch_ci", "children_flag", "nights", "stay_code").agg(
-        F.count(F.lit(1)).alias("c")
-    )
+    b = with_nights(with_children_flag(b.where(F.col("hotel_id").isNotNull() & F.col("srch_ci").isNotNull())))
+    profile = b.groupBy("hotel_id", "srch_ci", "children_flag", "nights").agg(F.count(F.lit(1)).alias("c"))
     paired = profile.join(warm_day_multiplicity(weather, threshold), ["hotel_id", "srch_ci"], "inner")
+    paired = paired.withColumn("stay_code", stay_code("nights"))
     w = (F.col("c") * F.col("k")).cast("decimal(38,0)")
     x = F.col("nights").cast("decimal(38,0)")
     known = F.col("nights").isNotNull()
