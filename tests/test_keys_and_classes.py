@@ -61,6 +61,7 @@ def test_decoders_are_positional(spark, key, expected):
     assert decode(spark, [key])[key] == expected
 
 
+# Made-up bookings for the test, malformed dates included on purpose.
 BOUNDARIES = [
     # hotel, check-in, check-out, children, expected key
     (7, "2017-01-01", "2016-12-31", 0, "7_5_0"),
@@ -140,6 +141,7 @@ def test_decoding_inverts_encoding(spark, rows):
 def test_strict_mode_fails_on_invalid_dates_only_when_both_are_present(spark):
     from pyspark.errors import PySparkException
 
+    # made-up bookings with deliberately malformed dates
     from staylens.operators.classify import with_stay_class
 
     schema = "id long, hotel_id long, srch_ci string, srch_co string, srch_children_cnt int"
@@ -156,6 +158,7 @@ def test_strict_mode_fails_on_invalid_dates_only_when_both_are_present(spark):
 def test_date_validity(spark):
     from staylens.functions.dates import is_invalid_date_text, is_valid_date_text
 
+    # made-up date texts, most of them deliberately malformed
     texts = ["2017-01-31", "2017-02-31", "2017-2-3", " 2017-01-01", "2017/01/01", "", "2017-00-10", "2017-01-32", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     rows = df.select(is_valid_date_text("t").alias("ok"), is_invalid_date_text("t").alias("bad")).collect()

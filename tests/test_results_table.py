@@ -58,6 +58,7 @@ def test_upsert_rerun_changes_nothing(spark, scratch):
 
 def test_merge_prefers_new_rows_and_keeps_old_groups(spark):
     schema = "hotel_id string, visit_type string, children string, vCounts long"
+    # made-up results rows
     old = spark.createDataFrame(
         [("1", "short stay", "no children", 5), ("1", "short stay", "no children", 7),
          ("2", "long stay", "with children", None), ("3", "long stay", "-", None), ("3", "long stay", "-", 4)],
