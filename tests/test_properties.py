@@ -47,13 +47,16 @@ date_like = st.one_of(
 @given(st.lists(st.tuples(date_like, date_like), min_size=1, max_size=60))
 def test_dates_and_nights_match_the_rule(spark, pairs):
     df = spark.createDataFrame(pairs, "ci string, co string")
-    rows = df.select("ci", "co", parse_booking_date("ci").alias("d"), nights_between("ci", "co").alias("n")).collect()
+    # dates come back as text: Python cannot hold year 0, which Spark reads as a proleptic year
+    rows = df.select(
+        "ci", "co", parse_booking_date("ci").cast("string").alias("d"), nights_between("ci", "co").alias("n")
+    ).collect()
     for r in rows:
         want_d = python_date(r["ci"])
         other = python_date(r["co"])
         if YEAR_ZERO in (want_d, other):
             continue
-        assert r["d"] == want_d, r
+        assert r["d"] == (want_d.isoformat() if want_d else None), r
         want_n = (other - want_d).days if want_d and other else None
         assert r["n"] == want_n, r
 
