@@ -164,3 +164,9 @@ def test_date_validity(spark):
     rows = df.select(is_valid_date_text("t").alias("ok"), is_invalid_date_text("t").alias("bad")).collect()
     assert [r["ok"] for r in rows] == [True, True, False, False, False, False, False, False, None]
     assert [r["bad"] for r in rows] == [False, False, True, True, True, True, True, True, False]
+
+
+def test_year_zero_is_a_proleptic_leap_year(spark):
+    df = spark.createDataFrame([("0000-02-30", "0000-03-01")], "ci string, co string")
+    r = df.select(parse_booking_date("ci").cast("string").alias("d"), nights_between("ci", "co").alias("n")).first()
+    assert (r["d"], r["n"]) == ("0000-02-29", 1)
