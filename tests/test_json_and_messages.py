@@ -130,3 +130,21 @@ def test_json_line_stream_feeds_the_visit_counts(spark, scratch):
     q.awaitTermination()
     got = {r["hotelKey"]: r["count"] for r in latest_count_per_key(spark.read.parquet(os.path.join(out, "messages")), "count").collect()}
     assert got == {"7_0_0": 12, "7_3_0": 1}
+
+
+def test_kafka_sink_needs_the_connector(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from staylens.operators.messages import encode_count_messages
+    from staylens.streaming.sinks import KafkaSink
+
+    counts = spark.createDataFrame([("1_0_0", 3)], "hotelKey string, count long")
+    sink = KafkaSink("localhost:1", "stay_visit_counts", options={"kafka.max.block.ms": "1000"})
+    try:
+        sink(encode_count_messages(counts), 0)
+    except PySparkException as error:
+        # without the Spark Kafka connector on the classpath the kafka format cannot be found
+        assert "kafka" in str(error).lower()
+    else:
+        pytest.skip("a Kafka connector is installed; delivery needs a broker")
