@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 
 from staylens.llm.work import id_and_text
 
-#: Encoded units that a worker remembers; it starts afresh beyond that, to bound memory.
-REMEMBERED_UNITS = 600_000
+#: Encoded units that a worker remembers (about 200 bytes each); others are encoded each time.
+REMEMBERED_UNITS = 1_500_000
 
 #: Unicode white space, as the split pattern's \s means it.
 _WS = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -40,13 +40,13 @@ class UnitEncoder(dict):
     def __missing__(self, unit: str | bytes) -> bytes:
         text = unit if isinstance(unit, str) else unit.decode("utf-8", "replace")
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        packed = self[unit] = np.array(ids, dtype=self.dtype).tobytes()
+        packed = np.array(ids, dtype=self.dtype).tobytes()
+        if len(self) < REMEMBERED_UNITS:
+            self[unit] = packed
         return packed
 
     def ids(self, units: list) -> np.ndarray:
         """Ids of the units in a row."""
-        if len(self) > REMEMBERED_UNITS:
-            self.clear()
         return np.frombuffer(b"".join(map(self.__getitem__, units)), dtype=self.dtype)
 
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import bpe, exact_dedup, packing, paragraphs, quality, simhash
+from staylens.llm import bpe, exact_dedup, katz, packing, paragraphs, quality, simhash
 from staylens.sources.tables import read_table
 
 
@@ -79,3 +79,18 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     return packing.packed_sequences(
         read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2
     ).drop("ids")
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a Katz model of all but the held-out documents."""
+    docs = read_table(spark, root, "documents")
+    scores = katz.scored(docs, katz.train(docs.where(id_remainder(7) != 2)))
+    return scores.select(
+        "doc_id",
+        (id_remainder(7) == 2).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )
