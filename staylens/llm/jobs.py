@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import bpe, exact_dedup, katz, packing, paragraphs, quality, simhash
+from staylens.llm import bpe, exact_dedup, katz, language_id, packing, paragraphs, quality, simhash
 from staylens.sources.tables import read_table
 
 
@@ -94,3 +94,9 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every page, by a text model fitted on labelled documents."""
+    model = language_id.train(read_table(spark, root, "documents"))
+    return language_id.identified(read_table(spark, root, "pages"), model)
