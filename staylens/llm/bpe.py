@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from staylens.llm.work import id_and_text
 
 #: Encoded units that a worker remembers (about 200 bytes each); others are encoded each time.
-REMEMBERED_UNITS = 1_500_000
+REMEMBERED_UNITS = 1_000_000
 
 #: Unicode white space, as the split pattern's \s means it.
 _WS = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"

@@ -30,6 +30,8 @@ from staylens.llm.work import id_and_text, slices, text_bytes, written
 
 #: Context classes; the start of a text is the context class of the end token.
 CLASSES = 1 << 16
+#: Text that a task turns into counts or questions at once.
+BLOCK_BYTES = 6 << 20
 #: Counts up to this are discounted.
 LARGEST_DISCOUNTED = 5
 
@@ -90,7 +92,7 @@ def _packed_words(words: np.ndarray) -> tuple[bytes, bytes]:
 
 def _count(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Each block's (word, context class) counts, one row per bucket."""
-    for batch in slices(batches, "text", 65_536, 16 << 20):
+    for batch in slices(batches, "text", 65_536, BLOCK_BYTES):
         tokens = np.concatenate([token_hashes(t) for t in text_bytes(batch.column("text"))])
         words, classes, counts = _pair_counts(tokens, context_classes(tokens), np.ones(len(tokens), np.int64))
         cuts, rows = _bucket_cuts(words, buckets), []
@@ -205,7 +207,7 @@ def _ask(batches: Iterator[pa.RecordBatch], buckets: int, salts: list[int]) -> I
     """Each block's tokens by bucket: words, context classes and places of documents in the block."""
     names = ["bucket", "words", "sizes", "classes", "places", "block", "salt", "ids"]
     kinds = [pa.int32(), *[pa.binary()] * 4, pa.int64(), pa.int32(), pa.binary()]
-    for number, batch in enumerate(slices(batches, "text", 65_536, 16 << 20)):
+    for number, batch in enumerate(slices(batches, "text", 65_536, BLOCK_BYTES)):
         block = (TaskContext.get().partitionId() << 32) + number
         texts = [token_hashes(t) for t in text_bytes(batch.column("text"))]
         tokens = np.concatenate(texts)
