@@ -28,7 +28,7 @@ LEAST_WORDS = 40
 #: The chance that a pair exactly at the threshold shares a band, at least.
 RECALL = 0.995
 #: Members of one band value that a task compares at once, and rows a task is meant to get.
-CELL_PART, TASK_ROWS = 2048, 10_000
+CELL_PART, TASK_ROWS = 1024, 10_000
 
 _PARAGRAPH = "row long, doc_id long, paragraph int, start long, end long, words int, key binary, bands array<long>"
 
@@ -102,12 +102,13 @@ def _link(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
     links: list[tuple[bytes, bytes]] = []
     for _, cell in group.groupby("cell"):
         keys = cell["key"].tolist()
-        runs = [frozenset(shingles(bytes(w).split()).tolist()) for w in cell["words"]]
+        runs = [shingles(bytes(w).split()) for w in cell["words"]]
 
-        def near(i: int, others: np.ndarray, runs: list[frozenset] = runs) -> np.ndarray:
-            own = runs[i]
-            shared = np.array([len(own & runs[j]) for j in others])
-            sizes = np.array([len(runs[j]) for j in others])
+        def near(i: int, others: np.ndarray, runs: list[np.ndarray] = runs) -> np.ndarray:
+            own, sizes = runs[i], np.array([len(runs[j]) for j in others])
+            rest = np.concatenate([runs[j] for j in others])
+            same = own[np.minimum(np.searchsorted(own, rest), len(own) - 1)] == rest
+            shared = np.add.reduceat(same.astype(np.int64), np.cumsum(sizes) - sizes)
             return shared >= similarity * (len(own) + sizes - shared) - 1e-9
 
         links += [(keys[i], keys[j]) for i, j in spanning_links(len(keys), near)]

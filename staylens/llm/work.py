@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,9 +23,32 @@ def scratch_path(spark: SparkSession, name: str) -> str:
         return fresh_path(spark, "llm", name)
 
 
+#: Tables that the open pipeline stage has made, and those of the stage before it.
+_stage: dict[str, list[str] | None] = {"open": None, "before": None}
+
+
+@contextmanager
+def pipeline_stage(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables :func:`written` inside once the stage after this one has run.
+
+    By then the later stage has stored its own input, so nothing reads them.
+    """
+    _stage["open"] = []
+    try:
+        yield
+    finally:
+        made, _stage["open"] = _stage["open"], None
+    for path in _stage["before"] or []:
+        old = spark._jvm.org.apache.hadoop.fs.Path(path)
+        old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+    _stage["before"] = made
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` as a Parquet table in the shared folder: computed once, read by any later job."""
     path = scratch_path(df.sparkSession, name)
+    if _stage["open"] is not None:
+        _stage["open"].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
