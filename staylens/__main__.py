@@ -28,7 +28,7 @@ def batch_jobs() -> dict:
         if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != jobs.__name__:
             continue
         params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "root"] and name not in {"stored_seed", "stored_seed_by_hotel", "new_results_table", "seed_location"}:
+        if params[:2] == ["spark", "root"] and name not in {"stored_seed", "seed_by_hotel", "new_results_table"}:
             found[name] = fn
     return found
 
@@ -83,7 +83,7 @@ def main(argv=None) -> None:
     query = visits.start_visit_counts(
         visits.landed_bookings(spark, args.landing, args.glob, args.max_files),
         args.checkpoint,
-        seed=jobs.stored_seed(spark, args.root),
+        seed=jobs.stored_seed(spark, args.root, args.checkpoint),
         message_sink=sink,
         trigger={"availableNow": True} if args.drain else {"processingTime": args.interval},
         name="visit_counts",

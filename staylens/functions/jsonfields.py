@@ -29,9 +29,25 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_json_object(text: Column | str) -> Column:
-    """The text as a variant when it is a JSON object, else null."""
+    """The text as a variant when it is one JSON object and nothing else, else null.
+
+    The parser stops after the first value, so the text is parsed within an
+    array and within an object: whatever follows the object breaks one of them.
+    An object that repeats a field name is not accepted.
+    """
     t = _col(text)
-    return F.when(t.rlike(OBJECT_START_PATTERN), F.try_parse_json(t))
+    alone = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}"))).isNotNull()
+    within = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    return F.when(t.rlike(OBJECT_START_PATTERN) & alone, F.try_variant_get(within, "$[0]", "variant"))
+
+
+def present(value: Column, name: str) -> Column:
+    """A generator of one row with ``value`` as column ``name``, or of none where it is null.
+
+    Unlike a filter on the column, it is not pushed below the expression that
+    makes the value, which would evaluate that expression again.
+    """
+    return F.inline(F.filter(F.array(F.struct(value.alias(name))), lambda row: row[name].isNotNull()))
 
 
 def field(doc: Column, name: str) -> Column:

@@ -35,7 +35,7 @@ from staylens.sources.results import (
     overwrite_results,
     write_findings,
 )
-from staylens.workspace import ensure_checkpoint_dir, fresh_path, slug, work_path
+from staylens.workspace import ensure_checkpoint_dir, fresh_path
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -165,34 +165,25 @@ FROM hotel_weather GROUP BY hotel_id, wthr_date HAVING count(*) > 1
 # The history seed ------------------------------------------------------------
 
 
-# Layout version of stored seeds; a new layout is stored beside older ones.
-# The seed is stored as one row per hotel with one counter per stay class
-# and children flag.
-SEED_LAYOUT = "v2"
-
-
-def seed_location(spark: SparkSession, root: str, year: int, threshold: float) -> str:
-    """Where the seed of a history root, year and threshold is kept once written."""
-    return work_path(spark, "seed", SEED_LAYOUT, slug(root), f"year={year}-above={threshold}")
+def seed_by_hotel(
+    spark: SparkSession, root: str, year: int = DEFAULT_SEED_YEAR, threshold: float = 0.0
+) -> DataFrame:
+    """The seed of the current history: one row per hotel with class counters."""
+    return seed.historical_seed_by_hotel(
+        _read(spark, root, T.BOOKINGS), _read(spark, root, T.HOTEL_WEATHER), year, threshold
+    )
 
 
 def stored_seed(
-    spark: SparkSession, root: str, year: int = DEFAULT_SEED_YEAR, threshold: float = 0.0
+    spark: SparkSession, root: str, checkpoint: str, year: int = DEFAULT_SEED_YEAR, threshold: float = 0.0
 ) -> DataFrame:
-    """The history seed per visit key (``hotel_id, stay_code, children_flag, bookings``).
+    """The seed of the stream that keeps its progress in ``checkpoint``, per visit key.
 
-    Computed once and kept in the shared folder, so a stream restarted from
-    its checkpoint reads the same seed values instead of recomputing them
-    from a history that may have changed.
+    Computed from the current history when the stream first starts and kept
+    beside its checkpoint, so a restarted stream goes on from the same values
+    even if the history has changed.  A new checkpoint gets a new seed.
     """
-    return seed.seed_rows(stored_seed_by_hotel(spark, root, year, threshold))
-
-
-def stored_seed_by_hotel(
-    spark: SparkSession, root: str, year: int = DEFAULT_SEED_YEAR, threshold: float = 0.0
-) -> DataFrame:
-    """The stored history seed as it is kept: one row per hotel with class counters."""
-    path = seed_location(spark, root, year, threshold)
+    path = f"{checkpoint.rstrip('/')}-seed-{year}-above-{threshold}"
     jvm = spark._jvm
     final = jvm.org.apache.hadoop.fs.Path(path)
     fs = final.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -200,18 +191,15 @@ def stored_seed_by_hotel(
         # Written whole to a private folder, then renamed into place in one
         # step: a crashed or concurrent writer never leaves a partial seed.
         staging = f"{path}.writing-{uuid.uuid4().hex}"
-        computed = seed.historical_seed_by_hotel(
-            _read(spark, root, T.BOOKINGS), _read(spark, root, T.HOTEL_WEATHER), year, threshold
-        )
-        computed.write.parquet(staging)
+        seed_by_hotel(spark, root, year, threshold).write.parquet(staging)
         if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final) and not fs.exists(final):
             raise RuntimeError(f"could not store the seed at {path}")
-    return spark.read.parquet(path)
+    return seed.seed_rows(spark.read.parquet(path))
 
 
 def historical_seed(spark: SparkSession, root: str) -> DataFrame:
     """Warm-day 2016 bookings per visit key, kept for the stream's initial state."""
-    return stored_seed(spark, root)
+    return seed.seed_rows(seed_by_hotel(spark, root))
 
 
 HISTORICAL_SEED_SQL = seed.HISTORICAL_SEED_SQL
@@ -219,7 +207,7 @@ HISTORICAL_SEED_SQL = seed.HISTORICAL_SEED_SQL
 
 def seed_stats(spark: SparkSession, root: str) -> DataFrame:
     """The seed as summaries of n observations of 1.0 per visit key."""
-    return seed.seed_stats(stored_seed(spark, root))
+    return seed.seed_stats(historical_seed(spark, root))
 
 
 SEED_STATS_SQL = seed.SEED_STATS_SQL
@@ -244,7 +232,7 @@ SEED_COVERAGE_BY_HOTEL_SQL = seed.SEED_COVERAGE_BY_HOTEL_SQL
 def history_only_keys(spark: SparkSession, root: str) -> DataFrame:
     """Seed keys that no accepted landed booking reaches."""
     streamed = popular.streamed_counts(_read(spark, root, T.BOOKING_FEED))
-    return seed.history_only_keys(stored_seed(spark, root), streamed)
+    return seed.history_only_keys(historical_seed(spark, root), streamed)
 
 
 HISTORY_ONLY_KEYS_SQL = popular.HISTORY_ONLY_KEYS_SQL
@@ -255,7 +243,7 @@ HISTORY_ONLY_KEYS_SQL = popular.HISTORY_ONLY_KEYS_SQL
 
 def popular_stay_types(spark: SparkSession, root: str) -> DataFrame:
     """Stay types ranked per hotel and children group from the seed plus landed bookings."""
-    return popular.popular_stay_types(stored_seed_by_hotel(spark, root), _read(spark, root, T.BOOKING_FEED))
+    return popular.popular_stay_types(seed_by_hotel(spark, root), _read(spark, root, T.BOOKING_FEED))
 
 
 POPULAR_STAY_TYPES_SQL = popular.POPULAR_STAY_TYPES_SQL
@@ -264,7 +252,7 @@ POPULAR_STAY_TYPES_SQL = popular.POPULAR_STAY_TYPES_SQL
 def popular_stay_types_with_seed_only(spark: SparkSession, root: str) -> DataFrame:
     """As :func:`popular_stay_types`, ranking keys seen only in the seed as well."""
     return popular.popular_stay_types(
-        stored_seed_by_hotel(spark, root), _read(spark, root, T.BOOKING_FEED), include_seed_only=True
+        seed_by_hotel(spark, root), _read(spark, root, T.BOOKING_FEED), include_seed_only=True
     )
 
 

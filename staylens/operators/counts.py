@@ -12,20 +12,10 @@ from pyspark.sql import functions as F
 
 from staylens.functions.stays import VISIT_KEY_COLUMNS, stay_label
 from staylens.operators.classify import with_nights, with_stay_class
-from staylens.workspace import ensure_checkpoint_dir
 
-# Size of the distinct-guest sketch (Apache DataSketches HLL, 2^16 buckets).
-# A sketch keeps exact hashes while its key is small and turns into a
-# fixed-size sketch with about 0.4% standard error only for large keys, so
-# a task's sketch memory grows with the rows it reads, not with 2^16 per key.
-DISTINCT_GUESTS_LG_K = 16
-
-# Keys whose sketched guest count is below this are recounted exactly.
-EXACT_GUESTS_BELOW = 64
-
-# At most this many small keys are broadcast for the exact recount
-# (three narrow columns each, tens of megabytes at most).
-BROADCAST_SMALL_KEYS = 2_000_000
+# Size of the distinct-guest sketch (Apache DataSketches theta, 2^14 hashes):
+# exact up to that many guests of a key, about 1% standard error beyond.
+DISTINCT_GUESTS_LG_K = 14
 
 # Rank accuracy of the stay-length quantile sketch: the rank error is at
 # most n / accuracy.
@@ -51,48 +41,18 @@ def stay_class_totals(bookings: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_guests(
-    bookings: DataFrame,
-    lg_k: int = DISTINCT_GUESTS_LG_K,
-    exact_below: int = EXACT_GUESTS_BELOW,
-    broadcast_keys: int = BROADCAST_SMALL_KEYS,
-) -> DataFrame:
-    """Exact bookings and distinct non-null ``user_id`` per visit key, sketched where large.
-
-    Every key is sketched with a mergeable HLL sketch (combined map-side, so
-    a hot key sends one sketch per task).  On a handful of guests a single
-    hash collision is already a large relative error, so keys whose
-    estimate is below ``exact_below`` are recounted exactly; large and hot
-    keys keep their sketch.  The per-key sketch table (one row per key) is checkpointed to
-    the shared folder, which lets adaptive execution size its partitions,
-    and its small keys are counted: up to ``broadcast_keys`` of them are
-    broadcast, so the recount filters bookings map-side without a shuffle;
-    beyond that the recount falls back to a shuffle join.
+def approx_distinct_guests(bookings: DataFrame, lg_k: int = DISTINCT_GUESTS_LG_K) -> DataFrame:
+    """Exact bookings and estimated distinct non-null ``user_id`` per visit key.
+
+    One aggregate over one scan: sketches are merged map-side, so a hot key
+    sends one sketch per task.
     """
-    key = F.struct(*VISIT_KEY_COLUMNS).alias("_key")  # struct equality treats null fields as equal
     classified = with_stay_class(
         bookings.select("hotel_id", "user_id", "srch_ci", "srch_co", "srch_children_cnt")
-    ).select(*VISIT_KEY_COLUMNS, "user_id")
-    ensure_checkpoint_dir(bookings.sparkSession)
-    sketched = (
-        classified.groupBy(*VISIT_KEY_COLUMNS)
-        .agg(
-            F.count(F.lit(1)).alias("bookings"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("estimate"),
-        )
-        .checkpoint(eager=True)
-    )
-    small = sketched.where(F.col("estimate") < exact_below).select(key)
-    if small.count() <= broadcast_keys:
-        small = F.broadcast(small)
-    exact = (
-        classified.select(key, "user_id")
-        .join(small, "_key", "left_semi")
-        .groupBy("_key")
-        .agg(F.count_distinct("user_id").alias("exact"))
     )
-    return sketched.select(key, *VISIT_KEY_COLUMNS, "bookings", "estimate").join(exact, "_key", "left").select(
-        *VISIT_KEY_COLUMNS, "bookings", F.coalesce("exact", "estimate").alias("guests")
+    return classified.groupBy(*VISIT_KEY_COLUMNS).agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("user_id", lg_k)), F.lit(0)).cast("long").alias("guests"),
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.jsonfields import (
     parse_json_object,
+    present,
     text_field,
     whole_number_field,
 )
@@ -36,8 +37,9 @@ def encode_count_messages(counts: DataFrame, count_col: str = "count", key_col:
     return counts.select(F.lit(None).cast("string").alias("key"), value.alias("value"))
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("_doc", parse_json_object("value"))
+def _objects(messages: DataFrame) -> DataFrame:
+    """Messages whose value is a JSON object, with that object as ``_doc``."""
+    return messages.select("*", present(parse_json_object("value"), "_doc"))
 
 
 def decode_count_messages(messages: DataFrame) -> DataFrame:
@@ -48,8 +50,7 @@ def decode_count_messages(messages: DataFrame) -> DataFrame:
     """
     doc = F.col("_doc")
     return (
-        _parsed(messages.select("log_partition", "log_offset", "value"))
-        .where(doc.isNotNull())
+        _objects(messages.select("log_partition", "log_offset", "value"))
         .select(
             "log_partition",
             "log_offset",
@@ -73,9 +74,8 @@ def malformed_count_messages(messages: DataFrame) -> DataFrame:
         .when(whole_number_field(doc, "count", "bigint", signed=False).isNull(), F.lit(BAD_COUNT))
     )
     return (
-        _parsed(messages.select("log_partition", "log_offset", "value"))
-        .select("log_partition", "log_offset", "value", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+        messages.select("log_partition", "log_offset", "value", parse_json_object("value").alias("_doc"))
+        .select("log_partition", "log_offset", "value", present(reason, "reason"))
     )
 
 
@@ -83,7 +83,7 @@ def usable_counts(messages: DataFrame) -> DataFrame:
     """``hotelKey, count`` of messages with a string key and a whole-number count."""
     doc = F.col("_doc")
     return (
-        _parsed(messages.select("value"))
+        _objects(messages.select("value"))
         .select(
             text_field(doc, "hotelKey").alias("hotelKey"),
             whole_number_field(doc, "count", "bigint", signed=False).alias("count"),
@@ -101,7 +101,7 @@ def message_keys(messages: DataFrame) -> DataFrame:
     """Distinct hotelKey strings of messages that are JSON objects with a string key."""
     doc = F.col("_doc")
     return (
-        _parsed(messages.select("value"))
+        _objects(messages.select("value"))
         .select(text_field(doc, "hotelKey").alias("hotelKey"))
         .where(F.col("hotelKey").isNotNull())
         .distinct()

@@ -82,7 +82,9 @@ DEFAULT_MAX_DELAY_HOURS = 12.0
 
 
 def _file_summaries(feed: DataFrame) -> DataFrame:
-    record = F.struct(*[F.col(c) for c in feed.columns if c not in FILE_COLUMNS])
+    columns = [F.col(c) for c in feed.columns if c not in FILE_COLUMNS]
+    # A hash skips nulls, so each column also says whether it is null.
+    record = F.struct(*columns, *(c.isNull() for c in columns))
     as_number = "decimal(38,0)"
     return feed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staylens.functions.jsonfields import parse_json_object, text_field, whole_number_field
+from staylens.functions.jsonfields import parse_json_object, present, text_field, whole_number_field
 from staylens.schemas import BOOKING_FIELDS
 
 _SPARK_NAMES = {T.LongType(): "bigint", T.IntegerType(): "int"}
@@ -37,8 +37,7 @@ def parse_booking_lines(lines: DataFrame, value_col: str = "value", carry=("line
     """
     doc = F.col("_doc")
     return (
-        lines.select(*carry, parse_json_object(value_col).alias("_doc"))
-        .where(doc.isNotNull())
+        lines.select(*carry, present(parse_json_object(value_col), "_doc"))
         .select(*carry, *_typed_fields(doc))
     )
 

@@ -9,6 +9,7 @@ machine-local temporary folder would be lost with its executor.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import re
 import uuid
@@ -33,8 +34,9 @@ def work_root(spark: SparkSession) -> str:
 
 
 def slug(text: str) -> str:
-    """A folder-safe name for a path or label."""
-    return re.sub(r"[^A-Za-z0-9_.-]+", "_", text.strip("/")) or "root"
+    """A folder-safe name for a path or label; different texts have different names."""
+    readable = re.sub(r"[^A-Za-z0-9_.-]+", "_", text.strip("/"))[-60:]
+    return f"{readable}-{hashlib.sha256(text.encode()).hexdigest()[:16]}"
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:

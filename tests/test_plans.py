@@ -83,12 +83,13 @@ def test_projection_takes_columns_by_name_in_either_layout(spark, root):
     ).count()
 
 
-def test_popular_stay_types_ranks_without_another_shuffle(spark, root):
+def test_popular_stay_types_ranks_without_another_shuffle(spark, root, scratch):
     from staylens.plans.popular import popular_stay_types
 
+    jobs.seed_by_hotel(spark, root).write.parquet(f"{scratch}/seed")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        df = popular_stay_types(jobs.stored_seed_by_hotel(spark, root), read_table(spark, root, "booking_feed"))
+        df = popular_stay_types(spark.read.parquet(f"{scratch}/seed"), read_table(spark, root, "booking_feed"))
         text = plan_text(df)
         # stream per hotel, the stored seed to meet it, display sort: the window adds none
         assert sum(1 for line in text.splitlines() if "Exchange" in line and "Broadcast" not in line) == 3
