@@ -20,8 +20,9 @@ from tokenizers import Tokenizer
 
 from staylens.llm.work import id_and_text
 
-#: Encoded units that a worker remembers (about 200 bytes each); others are encoded each time.
-REMEMBERED_UNITS = 1_000_000
+#: Encoded units that a worker remembers (about 200 bytes each), and the length of the longest;
+#: others are encoded each time.
+REMEMBERED_UNITS, REMEMBERED_LENGTH = 1_000_000, 64
 
 #: Unicode white space, as the split pattern's \s means it.
 _WS = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -41,7 +42,7 @@ class UnitEncoder(dict):
         text = unit if isinstance(unit, str) else unit.decode("utf-8", "replace")
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         packed = np.array(ids, dtype=self.dtype).tobytes()
-        if len(self) < REMEMBERED_UNITS:
+        if len(unit) <= REMEMBERED_LENGTH and len(self) < REMEMBERED_UNITS:
             self[unit] = packed
         return packed
 

@@ -41,11 +41,12 @@ def trigram_ids(text: bytes) -> np.ndarray:
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], np.ndarray]:
     """Languages and log probabilities of each trigram, from labelled texts.
 
-    Rows without a text or a label are left out.
+    Rows without a text or a label are left out.  Without any labelled text the
+    one language is ``und`` (undetermined).
     """
     rows = docs.select(column(docs, text_col).cast("string").alias("text"), column(docs, lang_col).cast("string").alias("lang"))
     rows = rows.where("text != '' and lang != ''")
-    languages = [r.lang for r in rows.select("lang").distinct().orderBy("lang").collect()]
+    languages = [r.lang for r in rows.select("lang").distinct().orderBy("lang").collect()] or ["und"]
     table = np.ones((len(languages), TRIGRAMS))
     for i, language in enumerate(languages):
         chosen = rows.where(F.col("lang") == language).orderBy(F.xxhash64("text"), "text").limit(TRAINING_TEXTS)
@@ -75,7 +76,7 @@ def _host(url: Column) -> Column:
 
 
 def _softmax(scores: list[Column]) -> Column:
-    top = F.greatest(*scores)
+    top = F.array_max(F.array(*scores))
     weights = F.array(*(F.exp(s - top) for s in scores))
     total = F.aggregate(weights, F.lit(0.0), lambda a, b: a + b)
     return F.transform(weights, lambda w: w / total)
@@ -92,7 +93,7 @@ def identified(
 
     A page without text, declared language or address is judged by what it
     has, at last by how common each language is.  Rows that repeat an id are
-    judged one by one.  The model must know at least two languages.
+    judged one by one.
     """
     languages, table = model
     each = range(len(languages))
