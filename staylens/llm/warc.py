@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.work import column
+from staylens.llm.work import column, written
 
 #: Bytes of content in a record, in a transfer chunk, and records in a file.
 SEGMENT_BYTES, CHUNK_BYTES, FILE_RECORDS = 65_536, 8192, 2000
@@ -114,7 +114,8 @@ def write_archive(
 
     Of pages with equal payloads of at least ``LEAST_REVISIT_BYTES`` the one with
     the largest id is stored in full and the others refer to it.  A null payload
-    is empty.
+    is empty.  A record's name holds its payload's digest, so that rows that
+    repeat an id with other payloads stay apart.
     """
     rows = pages.select(
         column(pages, id_col).cast("long").alias("id"),
@@ -125,7 +126,7 @@ def write_archive(
         rows.where(F.octet_length("payload") >= LEAST_REVISIT_BYTES)
         .groupBy("digest").agg(F.max("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     )
-    name = lambda c: F.concat(F.lit(_ID), F.coalesce(F.col(c).cast("string"), F.lit("")))
+    name = lambda c: F.concat(F.lit(_ID), "digest", F.lit(":"), F.coalesce(F.col(c).cast("string"), F.lit("")))
     other = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
     records = (
         rows.join(shared, "digest", "left")
@@ -215,9 +216,10 @@ def payloads(records: DataFrame) -> DataFrame:
 def captured_pages(records: DataFrame) -> DataFrame:
     """Each capture's page_id, payload size and SHA-1, record_type and the page it refers to."""
     page = lambda c: F.nullif(F.substring_index(F.col(c), ":", -1), F.lit("")).cast("long")
-    stored = payloads(records).select(
+    records = written(records, "records")
+    stored = written(payloads(records).select(
         "record_id", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")
-    )
+    ), "payloads")
     revisits = records.where("kind = 'revisit'").select(F.col("record_id").alias("own"), F.col("refers_to").alias("record_id"))
     resolved = revisits.join(stored.dropDuplicates(["record_id"]), "record_id", "left")
     columns = ["payload_bytes", "payload_digest"]
