@@ -38,7 +38,7 @@ def main(argv=None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("run", help="run a batch job")
     run.add_argument("job", choices=sorted(batch_jobs()))
-    run.add_argument("--root", required=True, help="folder holding the <table>.parquet tables")
+    run.add_argument("--root", required=True, help="folder holding the <table>.parquet tables, or catalog:<schema>")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=0, help="print the first N rows instead")
     run.add_argument("--table", help="results table in the session catalog (results and ranking jobs)")

@@ -35,7 +35,8 @@ from staylens.sources.results import (
     overwrite_results,
     write_findings,
 )
-from staylens.workspace import ensure_checkpoint_dir, fresh_path
+from staylens.streaming.results import start_results
+from staylens.workspace import ensure_checkpoint_dir, fresh_path, slug, work_path
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -477,20 +478,30 @@ FROM ({_MESSAGE_KEYS_SQL}) k
 # The results table ---------------------------------------------------------------
 
 
-def new_results_table(spark: SparkSession, root: str) -> str:
-    """A fresh results table holding the rows of ``visit_results`` under ``root``; returns its name."""
+def _lasting_results_table(spark: SparkSession, root: str) -> str:
+    """The results table that all runs over ``root`` append to, created empty; returns its name."""
+    own = slug(root)
+    name = f"visit_results_of_{own.rpartition('-')[2]}"
+    create_results_table(spark, name, work_path(spark, "results", own))
+    return name
+
+
+def new_results_table(spark: SparkSession, root: str, filled: bool = True) -> str:
+    """A fresh results table, holding the rows of ``visit_results`` if ``filled``; returns its name."""
     name = f"visit_results_{uuid.uuid4().hex[:12]}"
     create_results_table(spark, name, fresh_path(spark, "results"))
-    append_results(_read(spark, root, T.VISIT_RESULTS), name)
+    if filled:
+        append_results(_read(spark, root, T.VISIT_RESULTS), name)
     return name
 
 
 def visit_results_job(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Labelled latest counts from the message log, appended to the results table.
 
-    Returns the rows this run appended.
+    Returns the rows this run appended.  Without ``table``, all runs over
+    ``root`` append to one table under the shared folder.
     """
-    table = table or new_results_table(spark, root)
+    table = table or _lasting_results_table(spark, root)
     ensure_checkpoint_dir(spark)
     rows = results.visit_result_rows(_read(spark, root, T.COUNT_MESSAGES)).checkpoint(eager=True)
     append_results(rows, table)
@@ -502,7 +513,7 @@ VISIT_RESULTS_JOB_SQL = results.VISIT_RESULTS_JOB_SQL
 
 def visit_results_overwrite(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Replaces the results table with a fresh snapshot from the message log; returns the table."""
-    table = table or new_results_table(spark, root)
+    table = table or new_results_table(spark, root, filled=False)
     overwrite_results(results.visit_result_rows(_read(spark, root, T.COUNT_MESSAGES)), table)
     return spark.table(table)
 
@@ -523,6 +534,36 @@ def visit_results_upsert(spark: SparkSession, root: str, table: str | None = Non
 VISIT_RESULTS_UPSERT_SQL = results.VISIT_RESULTS_UPSERT_SQL
 
 
+def visit_results_stream(
+    spark: SparkSession, root: str, table: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Merges the messages that are new since the last run into the results table; returns the table.
+
+    A group keeps the largest count it has ever had.  Pass the same ``table``
+    and ``checkpoint`` to each run; without them a run starts from the rows of
+    ``visit_results`` and reads the whole message log.
+    """
+    table = table or new_results_table(spark, root)
+    query = start_results(
+        T.stream_table(spark, root, T.COUNT_MESSAGES),
+        table,
+        snapshots=fresh_path(spark, "results"),
+        checkpoint=checkpoint or fresh_path(spark, "results-checkpoints"),
+        trigger={"availableNow": True},
+    )
+    query.awaitTermination()
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+VISIT_RESULTS_STREAM_SQL = f"""
+SELECT hotel_id, visit_type, children, max(vCounts) AS vCounts
+FROM (SELECT hotel_id, visit_type, children, vCounts FROM visit_results
+      UNION ALL SELECT hotel_id, visit_type, children, vCounts FROM ({results.VISIT_RESULTS_JOB_SQL}) j) b
+GROUP BY ALL
+"""
+
+
 # Ranking the results table ------------------------------------------------------------
 
 

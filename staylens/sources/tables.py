@@ -4,7 +4,8 @@ Each table is ``<root>/<name>.parquet`` (a file or a partitioned folder).
 Readers return lazy DataFrames; Catalyst prunes columns and pushes filters
 (the history year, the temperature threshold, the landed-file suffix) into
 the Parquet scan, and prunes ``year_in=`` folders when the history is
-partitioned by year.
+partitioned by year.  A root of the form ``catalog:<schema>`` names a schema
+of the session catalog instead of a folder.
 """
 
 from __future__ import annotations
@@ -25,15 +26,30 @@ VISIT_RESULTS = "visit_results"
 DEFAULT_FILE_SUFFIX = "c000"
 
 
+# Start of a root that names a catalog schema, such as ``catalog:hotels``.
+CATALOG_ROOT = "catalog:"
+
+
 def table_path(root: str, name: str) -> str:
     return posixpath.join(root, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table under ``root`` by name."""
+    """A table by name, under the folder or in the catalog schema that ``root`` names."""
+    if root.startswith(CATALOG_ROOT):
+        return read_catalog_table(spark, f"{root.removeprefix(CATALOG_ROOT)}.{name}")
     return spark.read.parquet(table_path(root, name))
 
 
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """:func:`read_table` as a stream of the table's present and later files."""
+    if root.startswith(CATALOG_ROOT):
+        return spark.readStream.table(f"{root.removeprefix(CATALOG_ROOT)}.{name}")
+    # A stream reads a folder or a pattern: written as a pattern, the path can also be a single file.
+    pattern = posixpath.join(root, f"{name}.[p]arquet")
+    return spark.readStream.schema(read_table(spark, root, name).schema).parquet(pattern)
+
+
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     """A table registered in the session catalog (or a temporary view) by name."""
     return spark.table(name)

@@ -12,6 +12,7 @@ from staylens import jobs
 from staylens.operators.classify import project_bookings
 from staylens.plans.seed import historical_seed
 from staylens.sources.tables import read_table
+from staylens.streaming.visits import keyed_for_batches, seeded
 
 
 def plan_text(df) -> str:
@@ -95,3 +96,24 @@ def test_popular_stay_types_ranks_without_another_shuffle(spark, root, scratch):
         assert sum(1 for line in text.splitlines() if "Exchange" in line and "Broadcast" not in line) == 3
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_micro_batches_do_not_sort_the_seed(spark):
+    schema = "hotel_id long, stay_code string, children_flag string"
+    counts = spark.createDataFrame([(i, "0", "1", 5) for i in range(100)], f"{schema}, bookings long")
+    seed = keyed_for_batches(counts, ["bookings"], 8)
+    seed.count()  # as after the first micro-batch
+    updates = spark.createDataFrame([(1, "0", "1", 2)], f"{schema}, streamed long")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = plan_text(seeded(updates, seed))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+        seed.unpersist()
+    above_seed, scan, _ = plan.partition("InMemoryTableScan")
+    assert scan and "SortMergeJoin" in above_seed, plan
+    assert above_seed.count("Sort [") == 1, plan

@@ -104,3 +104,37 @@ def test_merge_keeping_the_larger_count_ignores_stale_replays(spark):
     got = {r[0]: r[3] for r in merge_results(old, new, keep_larger=True).collect()}
     assert got == {"1": 11, "2": 3}
     assert {r[0]: r[3] for r in merge_results(old, new).collect()} == {"1": 9, "2": 3}
+
+
+def test_runs_without_a_table_append_to_one(spark):
+    root = data_dir("odd")
+    tables = lambda: {t.name for t in spark.catalog.listTables() if t.name.startswith("visit_results_of_")}
+    n = jobs.visit_results_job(spark, root).count()
+    (name,) = tables()
+    before = spark.table(name).count()
+    jobs.visit_results_job(spark, root)
+    assert tables() == {name}
+    assert spark.table(name).count() == before + n
+
+
+def test_result_stream_reads_only_new_messages_and_never_lowers_a_count(spark, scratch):
+    log = spark.read.parquet(f"{data_dir('odd')}/count_messages.parquet")
+    path = f"{scratch}/count_messages.parquet"
+    log.where("log_offset % 2 = 0").write.parquet(path)
+    name, whole = table(spark, scratch), table(spark, scratch)
+    jobs.visit_results_stream(spark, scratch, name, f"{scratch}/checkpoint")
+    log.where("log_offset % 2 = 1 or log_offset is null").write.mode("append").parquet(path)
+    log.limit(20).write.mode("append").parquet(path)
+    found = rows(jobs.visit_results_stream(spark, scratch, name, f"{scratch}/checkpoint"))
+    assert found == rows(jobs.visit_results_upsert(spark, scratch, whole))
+    assert found == rows(jobs.visit_results_stream(spark, scratch, name, f"{scratch}/checkpoint"))
+
+
+def test_jobs_read_their_tables_from_the_catalog(spark, scratch):
+    root, schema = data_dir("sf0.001"), f"hotels_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {schema} LOCATION '{scratch}/{schema}'")
+    for name in ("bookings", "hotel_weather", "count_messages"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.saveAsTable(f"{schema}.{name}")
+    assert rows(jobs.historical_seed(spark, f"catalog:{schema}")) == rows(jobs.historical_seed(spark, root))
+    found = jobs.visit_results_job(spark, f"catalog:{schema}", table(spark, scratch))
+    assert rows(found) == rows(jobs.visit_results_job(spark, root, table(spark, scratch)))

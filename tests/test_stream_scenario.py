@@ -318,7 +318,7 @@ def test_cached_seed_is_released_when_the_stream_ends(spark, scratch):
     q.awaitTermination()
     from staylens.streaming.visits import _RELEASERS
 
-    releaser = _RELEASERS[id(spark)]
+    releaser = _RELEASERS[spark.sparkContext.applicationId, id(spark)]
     deadline = time.time() + 30
     while str(q.id) in releaser.cached and time.time() < deadline:
         time.sleep(0.2)
