@@ -33,6 +33,17 @@ def test_archives_come_back_whole(spark, scratch):
     }
 
 
+def test_pages_that_repeat_an_id_stay_apart(spark, scratch):
+    first, second = "a" * 70_000, "b" * 90_000
+    pages = spark.createDataFrame([(1, first), (1, second), (0, second), (1, second)], "page_id long, html string")
+    pages = pages.withColumn("url", F.lit("http://a/"))
+    warc.write_archive(pages, f"{scratch}/archive")
+    found = warc.captured_pages(warc.read_records(spark, f"{scratch}/archive")).collect()
+    assert sorted((r.page_id, r.payload_bytes, r.record_type) for r in found) == [
+        (0, 90_000, "revisit"), (1, 70_000, "response"), (1, 90_000, "response"), (1, 90_000, "response"),
+    ]
+
+
 def test_broken_framing_and_missing_segments():
     assert warc.unchunked(warc.chunked(b"abc" * 9000)) == b"abc" * 9000
     assert warc.unchunked(b"5\r\nab\r\n0\r\n\r\n") is None
@@ -81,6 +92,13 @@ def test_languages(spark):
     assert found[1] == "aa" and found[2] == "xx" and len(found) == 3
 
 
+def test_languages_without_labelled_texts(spark):
+    nothing = spark.createDataFrame([], "text string, lang string")
+    pages = spark.createDataFrame([(1, "http://h/", "<p>abab"), (None, None, None)], "page_id long, url string, html string")
+    found = language_id.identified(pages, language_id.train(nothing)).collect()
+    assert [r.lang for r in found] == ["und", "und"]
+
+
 def test_encoding_round_trip_and_offsets():
     for text in TEXTS:
         ids = bpe.encode_text(text or "", BYTE_BPE)
