@@ -61,7 +61,7 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every occurrence of a passage that other documents, or other lines, hold too."""
-    found = paragraphs.repeated_paragraphs(read_table(spark, root, "documents"))
+    found = paragraphs.repeated_passages(read_table(spark, root, "documents"))
     return found.select(
         "doc_id",
         "paragraph",

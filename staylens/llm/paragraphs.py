@@ -3,7 +3,8 @@
 A paragraph is a line of a text.  Equal paragraphs are one; different ones are
 compared when they agree in a band of their MinHash signature, linked when
 their five-word shingles have a Jaccard similarity of at least the threshold,
-and grouped by the connected components of those links.
+and grouped by the connected components of those links.  Passages that
+documents share inside longer lines are found by their runs of words.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from staylens.llm.components import connected_components, spanning_links
+from staylens.llm.runs import shared_runs
 from staylens.llm.simhash import parted_cells
 from staylens.llm.work import column, id_and_text, numbered, written
 
@@ -176,26 +179,65 @@ def repeated_paragraphs(
     )
 
 
+def repeated_passages(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None
+) -> DataFrame:
+    """:func:`repeated_paragraphs`, and the passages that documents share within longer lines.
+
+    A passage of 50 or more words that stands in several documents is always
+    found, whatever surrounds it and wherever its lines break; shorter ones of
+    at least 32 words may be.  Both kinds have the same columns; a shared
+    passage has the number of its first line, and stays in the first document
+    by doc_id.  Null, empty and short texts have no rows.
+    """
+    rows = id_and_text(docs, id_col, text_col, row_col)
+    lines = written(repeated_paragraphs(docs, id_col, text_col, row_col=row_col), "repeated-lines")
+    return lines.unionByName(shared_runs(rows, lines.where(~F.col("kept")).select("row", "paragraph")))
+
+
+@F.pandas_udf(StringType())
+def _cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    """Each text without its spans of characters; lines that only they filled go too."""
+
+    def left(text: str, cuts: list[dict[str, int]]) -> str:
+        lines, start = [], 0
+        gone = np.zeros(len(text), bool)
+        for cut in cuts:
+            gone[cut["start"] : cut["end"]] = True
+        for line in text.split("\n"):
+            out = gone[start : start + len(line)]
+            if out.any():
+                edges = np.flatnonzero(np.diff(out, prepend=True, append=True))
+                rest = "".join(line[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+                lines += [rest] if rest.strip() else []
+            else:
+                lines.append(line)
+            start += len(line) + 1
+        return "\n".join(lines)
+
+    return pd.Series([None if t is None else left(t, c) for t, c in zip(texts, spans, strict=True)], dtype=object)
+
+
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the paragraphs that an earlier document, or line, holds already.
+    """``docs`` without the passages that an earlier document, or line, holds already.
 
     Only the text changes, and ``n_chars`` where there is such a column.  A
     document of which nothing but white space is left goes.
     """
     rows, row = numbered(docs)
-    repeats = repeated_paragraphs(rows, id_col, text_col, row_col=row).where(~F.col("kept"))
-    cut = repeats.groupBy(F.col("row").alias("cut_row")).agg(F.collect_set("paragraph").alias("cut_lines"))
-    text = column(rows, text_col)
-    lines = F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains("cut_lines", i))
-    left = F.when(F.col("cut_lines").isNull(), text).otherwise(F.array_join(lines, "\n"))
+    repeats = repeated_passages(rows, id_col, text_col, row_col=row).where(~F.col("kept"))
+    cuts = repeats.groupBy(F.col("row").alias("cut_row")).agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
+    text, whole = column(rows, text_col), F.col("cuts").isNull()
+    joined = rows.join(cuts, column(rows, row) == F.col("cut_row"), "left")
+    left = F.when(whole, text).otherwise(F.col("left_text"))
     new = {text_col: left.alias(text_col)}
     if "n_chars" in docs.columns:
         new["n_chars"] = (
-            F.when(F.col("cut_lines").isNull(), column(rows, "n_chars"))
+            F.when(whole, column(rows, "n_chars"))
             .otherwise(F.char_length(left)).cast(docs.schema["n_chars"].dataType).alias("n_chars")
         )
     return (
-        rows.join(cut, column(rows, row) == F.col("cut_row"), "left")
-        .where(F.col("cut_lines").isNull() | (F.trim(F.translate(left, "\n\r\t", "   ")) != ""))
+        joined.withColumn("left_text", _cut(F.when(~whole, text), "cuts"))
+        .where(whole | (F.trim(F.translate(left, "\n\r\t", "   ")) != ""))
         .select(*(new.get(c, column(rows, c)) for c in docs.columns))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from staylens.llm import components, exact_dedup, paragraphs, simhash
+from staylens.llm import components, exact_dedup, paragraphs, runs, simhash
 
 SCHEMA = "doc_id long, text string, row string, digest int"
 #: Passages that the test makes up: forty-five distinct words, and one with two words changed.
@@ -66,6 +66,39 @@ def test_repeated_passages(spark):
     assert left == {1: f"one\n{PASSAGE}\nend", 2: "two", 4: "short\nshort", 5: None, 6: ""}
 
 
-@pytest.mark.parametrize("operator", [exact_dedup.exact_copies, simhash.near_copies, paragraphs.repeated_paragraphs, paragraphs.without_repeats])
+def test_passages_inside_longer_lines(spark):
+    own = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    shared = own("é", 50)
+    rows = [
+        (1, f"{own('a', 90)} {shared} {own('b', 70)}"),
+        (2, f"{own('c', 9)}\n{own('d', 99)} {shared.replace('é7 ', 'é7  ')} {own('e', 80)}"),
+        (3, f"{own('f', 60)}\n{shared.replace(' é25 ', chr(10) + 'é25 ')}\n{own('g', 60)}"),
+        (None, own("h", 200)), (5, "ha " * 500), (6, None),
+    ]
+    found = paragraphs.repeated_passages(_docs(spark, rows)).collect()
+    assert {(r.doc_id, r.paragraph, r.keep.doc_id, r.kept) for r in found} == {(1, 0, 1, True), (2, 1, 1, False), (3, 1, 1, False)}
+    assert all(32 <= r.words <= 50 for r in found)
+    texts = dict(rows)
+    for r in found:
+        assert " ".join(texts[r.doc_id][r.start : r.end].split()) in shared
+    left = {r.doc_id: r.text for r in paragraphs.without_repeats(_docs(spark, rows)).collect()}
+    assert {i: left[i] for i in (1, None, 5, 6)} == {i: texts[i] for i in (1, None, 5, 6)}
+    for r in found:
+        if not r.kept:
+            assert left[r.doc_id].split() == (texts[r.doc_id][: r.start] + texts[r.doc_id][r.end :]).split()
+
+
+@pytest.mark.parametrize("words", [50, 57, 140])
+def test_runs_chosen_in_shared_words(words):
+    rng = np.random.default_rng(words)
+    for _ in range(50):
+        shared = rng.integers(1, 1 << 63, words, dtype=np.uint64)
+        texts = [np.concatenate([rng.integers(1, 1 << 63, rng.integers(0, 99), dtype=np.uint64), shared,
+                                 rng.integers(1, 1 << 63, rng.integers(0, 99), dtype=np.uint64)]) for _ in range(2)]
+        chosen = [set(runs.chosen_runs(t, np.zeros(len(t)))[1].tolist()) for t in texts]
+        assert chosen[0] & chosen[1]
+
+
+@pytest.mark.parametrize("operator", [exact_dedup.exact_copies, simhash.near_copies, paragraphs.repeated_passages, paragraphs.without_repeats])
 def test_empty_tables(spark, operator):
     assert operator(_docs(spark, [])).count() == 0
