@@ -147,10 +147,9 @@ def shared_runs(rows: DataFrame, lines_out: DataFrame) -> DataFrame:
         "run-places",
     )
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row", "paragraph")
-    holders = (
-        hits.groupBy("run", "check").agg(F.min(order).alias("keep"), F.min("row").alias("a"), F.max("row").alias("b"))
-        .where("a < b").select("run", "check", "keep")
-    )
+    held = hits.groupBy("run", "check").agg(F.min(order).alias("keep"), F.min("row").alias("a"), F.max("row").alias("b"))
+    # Written, so that the join below does not gather a common passage's places in the aggregate's partitions.
+    holders = written(held.where("a < b").select("run", "check", "keep"), "run-holders")
     place = Window.partitionBy("row", "holder").orderBy("start", "end")
     apart = F.col("start") > F.coalesce(F.max("end").over(place.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
     return (
