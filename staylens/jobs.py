@@ -25,7 +25,7 @@ from staylens.functions.stays import (
     stay_label_sql,
 )
 from staylens.operators import classify, counts, messages, ranking, validation, weather
-from staylens.plans import popular, results, seed
+from staylens.plans import popular, results, seed, trends
 from staylens.plans.seed import DEFAULT_SEED_YEAR, classified_sql
 from staylens.sources import jsonlines
 from staylens.sources import tables as T
@@ -365,6 +365,22 @@ WHERE (epoch_us(landed_at) - epoch_us(newest_booking)) / 3.6e9 > {validation.DEF
 """
 
 
+def nightly_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Stays and guests in house per hotel and night, from the history and the landed files."""
+    return trends.nightly_occupancy(_read(spark, root, T.BOOKINGS), _read(spark, root, T.BOOKING_FEED))
+
+
+NIGHTLY_OCCUPANCY_SQL = trends.NIGHTLY_OCCUPANCY_SQL
+
+
+def stay_type_rank_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Popularity of each stay type per hotel and children group, 2016 against 2017."""
+    return trends.stay_type_rank_changes(_read(spark, root, T.BOOKINGS), _read(spark, root, T.BOOKING_FEED))
+
+
+STAY_TYPE_RANK_CHANGES_SQL = trends.STAY_TYPE_RANK_CHANGES_SQL
+
+
 # Count messages ------------------------------------------------------------------
 
 
