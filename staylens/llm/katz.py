@@ -4,9 +4,9 @@ Tokens are words with A-Z in lower case and one end token per text.  All
 counts of a word, alone and after each context, lie in the bucket of its hash:
 training merges per-block counts there and writes one model row per bucket,
 scoring sends each block's tokens there and adds up log probabilities by
-document.  Contexts (the word before, or the start of the text) are folded into
-65,536 classes, so their totals and back-off weights are two small fixed-size
-arrays however large the corpus is.
+document.  A context is the word before, or the end token at the start of a
+text, known by its whole hash.  Its total and back-off weight lie in the bucket
+of that hash too, so no task and no table in memory holds all contexts.
 
 p(w | c) = d(n) * n(c, w) / n(c) for pairs seen n(c, w) times, and
 alpha(c) * p(w) otherwise; p(w) is discounted the same way and leaves the rest
@@ -28,8 +28,6 @@ from xxhash import xxh3_64_intdigest
 
 from staylens.llm.work import id_and_text, slices, text_bytes, written
 
-#: Context classes; the start of a text is the context class of the end token.
-CLASSES = 1 << 16
 #: Text that a task turns into counts or questions at once.
 BLOCK_BYTES = 6 << 20
 #: Counts up to this are discounted.
@@ -38,13 +36,16 @@ LARGEST_DISCOUNTED = 5
 #: The end token: no word contains a space.
 _END = xxh3_64_intdigest(b" ")
 _NO_ID = np.iinfo(np.int64).min
-_COUNTS = "bucket int, words binary, sizes binary, classes binary, counts binary"
+_CODEC = pa.Codec("zstd", compression_level=1)
+_COUNTS = "bucket int, words binary, sizes binary, contexts binary, uses binary, counts binary"
 _MODEL = (
     "bucket int, tokens long, types long, words binary, sizes binary, totals binary, "
-    "classes binary, counts binary, singles binary, pairs binary"
+    "contexts binary, uses binary, counts binary, singles binary, pairs binary"
 )
+_SUMS = "bucket int, source int, contexts binary, kept binary, seen binary"
+_WEIGHTS = "bucket int, source int, weights binary"
 _REQUEST = (
-    "bucket int, words binary, sizes binary, classes binary, places binary, "
+    "bucket int, words binary, sizes binary, contexts binary, uses binary, places binary, "
     "block long, salt int, ids binary"
 )
 
@@ -58,11 +59,26 @@ def token_hashes(text: bytes) -> np.ndarray:
     return hashes
 
 
-def context_classes(tokens: np.ndarray) -> np.ndarray:
-    """The class of the token before each token; texts follow each other, each ended."""
-    before = np.empty_like(tokens)
-    before[0], before[1:] = _END, tokens[:-1]
-    return (before >> np.uint64(48)).astype(np.uint16)
+def packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes: all first bytes, then all second ones and so on."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + _CODEC.compress(planes, asbytes=True)
+
+
+def unpacked(data: bytes, kind: str) -> np.ndarray:
+    """The numbers of :func:`packed`."""
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(_CODEC.decompress(data[8:], size, asbytes=True) if size else b"", np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _packed_hashes(ascending: np.ndarray) -> bytes:
+    return packed(np.diff(ascending, prepend=np.uint64(0)))
+
+
+def unpacked_hashes(data: bytes) -> np.ndarray:
+    """Ascending hashes that were packed by their steps."""
+    return np.cumsum(unpacked(data, "<u8"), dtype=np.uint64)
 
 
 def _bucket_cuts(words: np.ndarray, buckets: int) -> np.ndarray:
@@ -76,30 +92,33 @@ def _runs(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, values[1:] != values[:-1]]) if len(values) else np.zeros(0, np.int64)
 
 
-def _pair_counts(words: np.ndarray, classes: np.ndarray, counts: np.ndarray) -> tuple:
-    """Distinct (word, class) pairs in order, with their summed counts."""
-    order = np.lexsort((classes, words))
-    words, classes, counts = words[order], classes[order], counts[order]
-    starts = _runs(words)
-    starts = np.union1d(starts, _runs(classes)).astype(np.int64)
-    return words[starts], classes[starts], np.add.reduceat(counts, starts) if len(starts) else counts
+def _block_tokens(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes of a block's tokens, and for each token its place and its context's place there."""
+    types, own = np.unique(np.concatenate(texts), return_inverse=True)
+    return types, own, np.r_[own[-1], own[:-1]]
 
 
-def _packed_words(words: np.ndarray) -> tuple[bytes, bytes]:
-    starts = _runs(words)
-    return words[starts].tobytes(), np.diff(np.r_[starts, len(words)]).astype("<u4").tobytes()
+def _sent(types: np.ndarray, own: np.ndarray, before: np.ndarray) -> tuple[bytes, bytes, bytes, bytes]:
+    """Tokens in order of ``own``: distinct words, how often each comes, distinct contexts, each token's context."""
+    starts = _runs(own)
+    contexts, uses = np.unique(before, return_inverse=True)
+    return (
+        _packed_hashes(types[own[starts]]), packed(np.diff(np.r_[starts, len(own)]).astype("<u4")),
+        _packed_hashes(types[contexts]), packed(uses.astype("<u4")),
+    )
 
 
 def _count(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Each block's (word, context class) counts, one row per bucket."""
+    """Each block's (word, context) counts, one row per bucket."""
     for batch in slices(batches, "text", 65_536, BLOCK_BYTES):
-        tokens = np.concatenate([token_hashes(t) for t in text_bytes(batch.column("text"))])
-        words, classes, counts = _pair_counts(tokens, context_classes(tokens), np.ones(len(tokens), np.int64))
-        cuts, rows = _bucket_cuts(words, buckets), []
+        types, own, before = _block_tokens([token_hashes(t) for t in text_bytes(batch.column("text"))])
+        pairs, counts = np.unique(own * len(types) + before, return_counts=True)
+        own, before = np.divmod(pairs, len(types))
+        cuts, rows = np.searchsorted(own, _bucket_cuts(types, buckets)), []
         for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
             if a < b:
-                rows.append((i, *_packed_words(words[a:b]), classes[a:b].tobytes(), counts[a:b].astype("<u4").tobytes()))
-        yield _record_batch(rows, ["bucket", "words", "sizes", "classes", "counts"])
+                rows.append((i, *_sent(types, own[a:b], before[a:b]), packed(counts[a:b].astype("<u4"))))
+        yield _record_batch(rows, ["bucket", "words", "sizes", "contexts", "uses", "counts"])
 
 
 def _record_batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
@@ -108,29 +127,28 @@ def _record_batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
 
-def _joined(values: pd.Series, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(map(bytes, values)), dtype=kind)
-
-
-def _unpack(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words (repeated by size), classes and counts of packed rows."""
-    words = np.repeat(_joined(rows["words"], "<u8"), _joined(rows["sizes"], "<u4"))
-    return words, _joined(rows["classes"], "<u2"), _joined(rows["counts"], "<u4")
-
-
 def _counts_of_counts(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, LARGEST_DISCOUNTED + 2), minlength=LARGEST_DISCOUNTED + 3)
 
 
 def _merge(group: pd.DataFrame) -> pd.DataFrame:
     """One bucket of the model from all blocks' counts."""
-    words, classes, counts = _unpack(group)
-    words, classes, counts = _pair_counts(words, classes, counts.astype(np.int64))
-    totals = np.add.reduceat(counts, _runs(words))
-    packed = _packed_words(words)
+    words, word = np.unique(np.concatenate([unpacked_hashes(w) for w in group["words"]]), return_inverse=True)
+    held = [unpacked_hashes(c) for c in group["contexts"]]
+    contexts, context = np.unique(np.concatenate(held), return_inverse=True)
+    first = np.cumsum([0, *map(len, held[:-1])])
+    uses = np.concatenate([unpacked(u, "<u4") + at for u, at in zip(group["uses"], first, strict=True)])
+    keys = np.repeat(word, np.concatenate([unpacked(n, "<u4") for n in group["sizes"]])) * len(contexts) + context[uses]
+    order = np.argsort(keys)
+    keys, counts = keys[order], np.concatenate([unpacked(n, "<u4") for n in group["counts"]])[order].astype(np.int64)
+    starts = _runs(keys)
+    counts, (word, uses) = np.add.reduceat(counts, starts), np.divmod(keys[starts], len(contexts))
+    starts = _runs(word)
+    totals = np.add.reduceat(counts, starts)
     return pd.DataFrame([{
-        "bucket": group["bucket"].iloc[0], "tokens": totals.sum(), "types": len(totals), "words": packed[0], "sizes": packed[1], "totals": totals.tobytes(),
-        "classes": classes.tobytes(), "counts": counts.tobytes(),
+        "bucket": group["bucket"].iloc[0], "tokens": totals.sum(), "types": len(totals), "words": _packed_hashes(words),
+        "sizes": packed(np.diff(np.r_[starts, len(word)]).astype("<u4")), "totals": packed(totals),
+        "contexts": _packed_hashes(contexts), "uses": packed(uses.astype("<u4")), "counts": packed(counts),
         "singles": _counts_of_counts(totals).tobytes(), "pairs": _counts_of_counts(counts).tobytes(),
     }])
 
@@ -170,24 +188,50 @@ def unknown_share(n: int, having: np.ndarray, ratios: np.ndarray) -> tuple[float
     return unknown, (1 - unknown) / kept if n else 0.0
 
 
-def _context_sums(batches: Iterator[pa.RecordBatch], unit: float, singles: np.ndarray, pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """For each context class: its count, discounted count and the p(w) of words seen after it."""
-    sums = np.zeros((3, CLASSES))
+def _context_sums(
+    batches: Iterator[pa.RecordBatch], buckets: int, unit: float, singles: np.ndarray, pairs: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """For each context of a model row: the discounted count and the p(w) of the row's words seen after it.
+
+    One row goes to each bucket of contexts, with the bucket that it is from.
+    """
     for batch in batches:
         for row in batch.to_pylist():
-            counts = np.frombuffer(row["counts"], np.int64)
-            classes = np.frombuffer(row["classes"], "<u2")
-            p = discounted(np.frombuffer(row["totals"], np.int64), singles) * unit
-            seen = np.repeat(p, np.frombuffer(row["sizes"], "<u4"))
-            for total, values in zip(sums, (counts, discounted(counts, pairs), seen), strict=True):
-                total += np.bincount(classes, values, CLASSES)
-    parts = np.split(sums, 64, axis=1)
-    yield _record_batch([(i, p.tobytes()) for i, p in enumerate(parts)], ["part", "sums"])
-
-
-def _add_up(group: pd.DataFrame) -> pd.DataFrame:
-    total = np.sum([np.frombuffer(s, np.float64) for s in group["sums"]], axis=0)
-    return pd.DataFrame([{"part": group["part"].iloc[0], "sums": total.tobytes()}])
+            contexts, uses = unpacked_hashes(row["contexts"]), unpacked(row["uses"], "<u4")
+            p = discounted(unpacked(row["totals"], "<i8"), singles) * unit
+            kept = np.bincount(uses, discounted(unpacked(row["counts"], "<i8"), pairs))
+            seen = np.bincount(uses, np.repeat(p, unpacked(row["sizes"], "<u4")))
+            cuts = _bucket_cuts(contexts, buckets)
+            rows = [
+                (i, row["bucket"], _packed_hashes(contexts[a:b]), packed(kept[a:b]), packed(seen[a:b]))
+                for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b
+            ]
+            columns = zip(*rows, strict=True)
+            kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 3]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                names=["bucket", "source", "contexts", "kept", "seen"],
+            )
+
+
+def _weigh(sums: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+    """Back-off weights of one bucket's contexts.
+
+    A row without source has log10 alpha of all words of the bucket.  For each
+    model row that asked there is one with log10 (factor / alpha) of its contexts.
+    A word is a context as often as it is a token, so its total serves for both.
+    """
+    words, totals = unpacked_hashes(model["words"].iloc[0]), unpacked(model["totals"].iloc[0], "<i8")
+    places = [np.searchsorted(words, unpacked_hashes(c)) for c in sums["contexts"]]
+    kept, seen = np.zeros(len(words)), np.zeros(len(words))
+    for at, more_kept, more_seen in zip(places, sums["kept"], sums["seen"], strict=True):
+        kept[at] += unpacked(more_kept, "<f8")
+        seen[at] += unpacked(more_seen, "<f8")
+    factor, alpha = map(np.log10, back_off(totals, kept, seen))
+    bucket = model["bucket"].iloc[0]
+    rows = [(bucket, None, packed(alpha))]
+    rows += [(to, bucket, packed((factor - alpha)[at])) for to, at in zip(sums["source"], places, strict=True)]
+    return pd.DataFrame(rows, columns=["bucket", "source", "weights"]).astype({"source": "Int32"})
 
 
 def back_off(counts: np.ndarray, kept: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -204,56 +248,73 @@ def back_off(counts: np.ndarray, kept: np.ndarray, seen: np.ndarray) -> tuple[np
 
 
 def _ask(batches: Iterator[pa.RecordBatch], buckets: int, salts: list[int]) -> Iterator[pa.RecordBatch]:
-    """Each block's tokens by bucket: words, context classes and places of documents in the block."""
-    names = ["bucket", "words", "sizes", "classes", "places", "block", "salt", "ids"]
-    kinds = [pa.int32(), *[pa.binary()] * 4, pa.int64(), pa.int32(), pa.binary()]
+    """Each block's tokens by bucket: words, contexts and places of documents in the block."""
+    names = ["bucket", "words", "sizes", "contexts", "uses", "places", "block", "salt", "ids"]
+    kinds = [pa.int32(), *[pa.binary()] * 5, pa.int64(), pa.int32(), pa.binary()]
     for number, batch in enumerate(slices(batches, "text", 65_536, BLOCK_BYTES)):
         block = (TaskContext.get().partitionId() << 32) + number
         texts = [token_hashes(t) for t in text_bytes(batch.column("text"))]
-        tokens = np.concatenate(texts)
+        types, own, before = _block_tokens(texts)
         places = np.repeat(np.arange(len(texts), dtype="<u2"), [len(t) for t in texts])
-        order = np.argsort(tokens, kind="stable")
-        words, classes, places = tokens[order], context_classes(tokens)[order], places[order]
-        cuts, rows = _bucket_cuts(words, buckets), []
+        order = np.argsort(own, kind="stable")
+        own, before, places = own[order], before[order], places[order]
+        cuts, rows = np.searchsorted(own, _bucket_cuts(types, buckets)), []
         for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
             if a < b:
-                rows.append((i, *_packed_words(words[a:b]), classes[a:b].tobytes(), places[a:b].tobytes(), block, block % salts[i], None))
+                rows.append((i, *_sent(types, own[a:b], before[a:b]), packed(places[a:b]), block, block % salts[i], None))
         ids = batch.column("doc_id").fill_null(_NO_ID).to_numpy()
-        rows.append((number % buckets, b"", b"", b"", b"", block, 0, ids.tobytes()))
+        rows.append((number % buckets, b"", b"", b"", b"", b"", block, 0, ids.tobytes()))
         columns = zip(*rows, strict=True)
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
 
+def _found(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value is in ascending ``values`` (0 if it is not), and whether it is."""
+    at = np.searchsorted(values, wanted)
+    at[at == len(values)] = 0
+    return at, values[at] == wanted if len(values) else np.zeros(len(wanted), bool)
+
+
 def _answer(
     asked: pd.DataFrame, model: pd.DataFrame, n: int, types: int, unknown: float, unit: float,
-    singles: np.ndarray, pairs: np.ndarray, factor: np.ndarray, alpha: np.ndarray,
+    singles: np.ndarray, pairs: np.ndarray,
 ) -> pd.DataFrame:
-    """Sums over each block's documents of what this bucket's tokens add to them."""
-    words, totals = _joined(model["words"], "<u8"), _joined(model["totals"], "<i8")
-    counts = _joined(model["counts"], "<i8")
-    keys = np.repeat(np.arange(len(words)), _joined(model["sizes"], "<u4")) * CLASSES
-    keys += _joined(model["classes"], "<u2")
-    p_word = discounted(totals, singles) * unit
+    """Sums over each block's documents of what this bucket's tokens add to them.
+
+    Each token is the context of one token of its text (the end token that of
+    the first), so it adds its own alpha, and p(w) as if its pair were unseen.
+    A seen pair adds what its probability differs from that.
+    """
+    held = model[model["words"].notna()]
+    words = contexts = np.zeros(0, np.uint64)
+    totals = keys = np.zeros(0, np.int64)
+    alpha = gain = np.zeros(0)
+    if len(held):
+        row, weights = held.iloc[0], model[model["weights"].notna()]
+        words, totals, contexts = unpacked_hashes(row.words), unpacked(row.totals, "<i8"), unpacked_hashes(row.contexts)
+        alpha = unpacked(weights.loc[weights["source"].isna(), "weights"].iloc[0], "<f8")
+        ratio = np.concatenate([unpacked(w, "<f8") for w in weights.dropna(subset="source").sort_values("source")["weights"]])
+        uses = unpacked(row.uses, "<u4")
+        word = np.repeat(np.arange(len(words)), unpacked(row.sizes, "<u4"))
+        keys = word * len(contexts) + uses
+        p_word = np.log10(discounted(totals, singles) * unit)
+        gain = np.log10(discounted(unpacked(row.counts, "<i8"), pairs)) + ratio[uses] - p_word[word]
     out = []
     for row in asked.itertuples():
         if row.ids is not None:
             out.append((row.block, row.ids, None))
             continue
-        own, sizes = np.frombuffer(row.words, "<u8"), np.frombuffer(row.sizes, "<u4")
-        classes, places = np.frombuffer(row.classes, "<u2"), np.frombuffer(row.places, "<u2")
-        at = np.searchsorted(words, own)
-        known = at < len(words)
-        known[known] = words[at[known]] == own[known]
-        total, p = np.zeros(len(own), np.int64), np.full(len(own), unknown)
-        total[known], p[known] = totals[at[known]], p_word[at[known]]
-        chance = np.repeat(p, sizes) * alpha[classes]
-        key = np.repeat(np.where(known, at, len(words)), sizes) * CLASSES + classes
-        pair = np.searchsorted(keys, key)
-        seen = pair < len(keys)
-        seen[seen] = keys[pair[seen]] == key[seen]
-        chance[seen] = discounted(counts[pair[seen]], pairs) * factor[classes[seen]]
-        base = np.repeat(np.log10((total + 1) / (n + types + 1)), sizes)
-        sums = np.stack([np.bincount(places, v) for v in (np.ones(len(key)), np.repeat(known, sizes), base, np.log10(chance))])
+        own, sizes = unpacked_hashes(row.words), unpacked(row.sizes, "<u4")
+        uses, places = unpacked(row.uses, "<u4"), unpacked(row.places, "<u2")
+        at, known = _found(words, own)
+        total, chance = np.zeros(len(own), np.int64), np.full(len(own), np.log10(unknown))
+        total[known], chance[known] = totals[at[known]], p_word[at[known]] + alpha[at[known]] if known.any() else 0
+        base, chance = np.log10((total + 1) / (n + types + 1)), np.repeat(chance, sizes)
+        context, met = _found(contexts, unpacked_hashes(row.contexts))
+        pair, seen = _found(keys, np.repeat(at, sizes) * len(contexts) + context[uses])
+        seen &= np.repeat(known, sizes) & met[uses]
+        chance[seen] += gain[pair[seen]]
+        sums = np.stack([np.bincount(places, v) for v in (np.ones(len(places)), np.repeat(known, sizes), np.repeat(base, sizes), chance)])
         out.append((row.block, None, sums.tobytes()))
     return pd.DataFrame(out, columns=["block", "ids", "sums"])
 
@@ -284,26 +345,25 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
 
 
 def statistics(model: DataFrame) -> dict:
-    """What scoring needs of the whole model: totals, discounts and the context classes' weights."""
-    rows = model.select("bucket", "tokens", "types", "singles", "pairs").collect()
+    """What scoring needs of the whole model: totals, discounts and the share of the unknown word."""
+    rows = model.select("tokens", "types", "singles", "pairs").collect()
     singles, pairs = (
         np.sum([np.frombuffer(r[name], np.int64) for r in rows] or [np.zeros(LARGEST_DISCOUNTED + 3)], axis=0)
         for name in ("singles", "pairs")
     )
     n, of_word, of_pair = sum(r.tokens for r in rows), discounts(singles), discounts(pairs)
     unknown, unit = unknown_share(n, singles, of_word)
-    sums = np.zeros((3, CLASSES))
-    parts = (
-        model.mapInArrow(partial(_context_sums, unit=unit, singles=of_word, pairs=of_pair), "part int, sums binary")
-        .groupBy("part").applyInPandas(_add_up, "part int, sums binary").orderBy("part").collect()
+    return {"n": n, "types": sum(r.types for r in rows), "unknown": unknown, "unit": unit, "singles": of_word, "pairs": of_pair}
+
+
+def context_weights(model: DataFrame, stats: dict, buckets: int) -> DataFrame:
+    """Back-off weights by bucket of contexts, and for each model row those of its contexts."""
+    sums = partial(_context_sums, buckets=buckets, unit=stats["unit"], singles=stats["singles"], pairs=stats["pairs"])
+    return (
+        model.mapInArrow(sums, _SUMS).groupBy("bucket")
+        .cogroup(model.select("bucket", "words", "totals").groupBy("bucket"))
+        .applyInPandas(_weigh, _WEIGHTS)
     )
-    if parts:
-        sums = np.hstack([np.frombuffer(r.sums, np.float64).reshape(3, -1) for r in parts])
-    factor, alpha = back_off(*sums)
-    return {
-        "n": n, "types": sum(r.types for r in rows), "unknown": unknown, "unit": unit,
-        "singles": of_word, "pairs": of_pair, "factor": factor, "alpha": alpha,
-    }
 
 
 def scored(docs: DataFrame, model: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -316,8 +376,8 @@ def scored(docs: DataFrame, model: DataFrame, id_col: str = "doc_id", text_col:
     A bucket that holds far more tokens than others is answered by several
     tasks, each for some of the blocks of documents.
     """
-    stats, buckets = statistics(model), _buckets(docs)
-    held = {r.bucket: r.tokens for r in model.select("bucket", "tokens").collect()}
+    stats, held = statistics(model), {r.bucket: r.tokens for r in model.select("bucket", "tokens").collect()}
+    buckets = _buckets(docs)
     usual = 2 * max(1, stats["n"] // buckets)
     salts = [1 + held.get(i, 0) // usual for i in range(buckets)]
     copies = docs.sparkSession.createDataFrame(
@@ -327,7 +387,8 @@ def scored(docs: DataFrame, model: DataFrame, id_col: str = "doc_id", text_col:
     answers = (
         asked.groupBy("bucket", "salt")
         .cogroup(
-            model.select("bucket", "words", "sizes", "totals", "classes", "counts")
+            model.select("bucket", "words", "sizes", "totals", "contexts", "uses", "counts")
+            .unionByName(context_weights(model, stats, buckets), allowMissingColumns=True)
             .join(F.broadcast(copies), "bucket").groupBy("bucket", "salt")
         )
         .applyInPandas(

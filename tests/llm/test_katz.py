@@ -19,29 +19,56 @@ def _rows(spark, texts):
 
 def _probabilities(model):
     """p(w | c) over the whole vocabulary and the unknown word, for every context."""
-    stats, rows = katz.statistics(model), model.collect()
-    words = np.concatenate([np.frombuffer(r.words, "<u8") for r in rows])
-    totals = np.concatenate([np.frombuffer(r.totals, "<i8") for r in rows])
+    stats, rows = katz.statistics(model), model.orderBy("bucket").collect()
+    words = np.concatenate([katz.unpacked_hashes(r.words) for r in rows])
+    totals = np.concatenate([katz.unpacked(r.totals, "<i8") for r in rows])
     p = np.r_[katz.discounted(totals, stats["singles"]) * stats["unit"], stats["unknown"]]
-    table = stats["alpha"][:, None][np.unique(words >> np.uint64(48)).astype(int)] * p
-    contexts = {int(c): i for i, c in enumerate(np.unique(words >> np.uint64(48)))}
-    at = 0
+    weights = katz.context_weights(model, stats, 8).orderBy("bucket", "source").collect()
+    alpha = 10 ** np.concatenate([katz.unpacked(r.weights, "<f8") for r in weights if r.source is None])
+    table, at = alpha[:, None] * p, 0
     for r in rows:
-        sizes = np.frombuffer(r.sizes, "<u4")
+        sizes = katz.unpacked(r.sizes, "<u4")
         own = np.repeat(np.arange(at, at + len(sizes)), sizes)
-        classes, counts = np.frombuffer(r.classes, "<u2"), np.frombuffer(r.counts, "<i8")
-        for w, c, n in zip(own, classes, katz.discounted(counts, stats["pairs"]), strict=True):
-            table[contexts[int(c)], w] = n * stats["factor"][c]
+        contexts, uses = np.searchsorted(words, katz.unpacked_hashes(r.contexts)), katz.unpacked(r.uses, "<u4")
+        ratios = [katz.unpacked(w.weights, "<f8") for w in weights if w.bucket == r.bucket and w.source is not None]
+        factor = 10 ** np.concatenate(ratios) * alpha[contexts]
+        counts = katz.discounted(katz.unpacked(r.counts, "<i8"), stats["pairs"])
+        table[contexts[uses], own] = counts * factor[uses]
         at += len(sizes)
-    return p, table
+    return words, p, table
 
 
 def test_probabilities_sum_to_one(spark):
-    p, table = _probabilities(katz.train(_rows(spark, TRAINING * 3)))
+    _, p, table = _probabilities(katz.train(_rows(spark, TRAINING * 3)))
     assert p.sum() == pytest.approx(1)
     assert table.sum(axis=1) == pytest.approx(1)
 
 
+def test_scores_are_sums_of_the_probabilities(spark):
+    model = katz.train(_rows(spark, TRAINING * 3))
+    words, p, table = _probabilities(model)
+    texts = ["the cat sat", "mat dog the unseen", "", "end ran a cat"]
+    for r in katz.scored(_rows(spark, texts), model).collect():
+        tokens, expected = katz.token_hashes(texts[r.doc_id].encode()), 0
+        for before, own in zip(np.r_[tokens[-1], tokens[:-1]], tokens, strict=True):
+            column = np.flatnonzero(words == own)[0] if own in words else -1
+            expected += math.log10(table[np.flatnonzero(words == before)[0], column] if before in words else p[column])
+        assert r.score == pytest.approx(expected)
+
+
+def test_no_two_words_share_their_counts_as_contexts(spark):
+    words = {}
+    for i in range(5000):
+        place = int(katz.token_hashes(b"w%d" % i)[0] >> np.uint64(48))
+        if place in words:
+            first, second = words[place], f"w{i}"
+            break
+        words[place] = f"w{i}"
+    model = katz.train(_rows(spark, [f"{first} north", f"{second} south"] * 9))
+    right, wrong = katz.scored(_rows(spark, [f"{first} north", f"{first} south"]), model).orderBy("doc_id").collect()
+    assert right.score > wrong.score + 0.5
+
+
 def test_counts_and_base_score(spark):
     texts = ["the cat", "THE  unseen\tmat", None, "", "word " * 5000]
     counts = Counter(w for t in TRAINING for w in [*(t or "").lower().split(), " "])
