@@ -134,13 +134,15 @@ def shared_runs(rows: DataFrame, lines_out: DataFrame) -> DataFrame:
     """One row for each passage that a document shares with an earlier one, and for the earlier one's.
 
     ``rows`` has row, doc_id and text.  ``lines_out`` (row, paragraph) lists
-    lines that go anyway: they neither hold a passage for others nor repeat one.
+    lines that go anyway: a run inside them alone neither holds a passage for
+    others nor repeats one.  A run that has words of other lines too does both;
+    it always stays in the earliest place, so none of those words goes everywhere.
     Overlapping runs that the same document held first are one passage.
     """
     counted = rows.select("text").mapInArrow(_hashes, "run long").groupBy("run").count()
     shared = written(counted.where("count > 1").select("run"), "shared-runs")
     out = lines_out.groupBy("row").agg(F.collect_set("paragraph").alias("out"))
-    gone = F.array_contains("out", F.col("paragraph")) | F.array_contains("out", F.col("last"))
+    gone = F.forall(F.sequence("paragraph", "last"), lambda line: F.array_contains("out", line))
     hits = written(
         rows.mapInArrow(_places, _HITS).join(shared, "run").join(out, "row", "left")
         .where(~F.coalesce(gone, F.lit(False))).drop("out", "last"),

@@ -88,6 +88,14 @@ def test_passages_inside_longer_lines(spark):
             assert left[r.doc_id].split() == (texts[r.doc_id][: r.start] + texts[r.doc_id][r.end :]).split()
 
 
+def test_short_lines_beside_repeated_ones(spark):
+    short = "\n".join(f"a{i} b{i} c{i} d{i}" for i in range(7))
+    docs = _docs(spark, [(i, f"own{i}\n{PASSAGE}\n{short}") for i in range(3)])
+    left = {r.doc_id: r.text for r in paragraphs.without_repeats(docs).collect()}
+    assert left[0] == f"own0\n{PASSAGE}\n{short}"
+    assert all(left[i].startswith(f"own{i}") and len(left[i].split()) <= 1 + 18 for i in (1, 2))
+
+
 @pytest.mark.parametrize("words", [50, 57, 140])
 def test_runs_chosen_in_shared_words(words):
     rng = np.random.default_rng(words)
