@@ -1,6 +1,6 @@
 """Near-duplicate paragraphs across documents: MinHash bands, exact checks, components.
 
-A paragraph is a line of a text.  Equal paragraphs are one; different ones are
+A paragraph is a line of a text, or several that one was wrapped into.  Equal paragraphs are one; different ones are
 compared when they agree in a band of their MinHash signature, linked when
 their five-word shingles have a Jaccard similarity of at least the threshold,
 and grouped by the connected components of those links.  Passages that
@@ -10,7 +10,7 @@ documents share inside longer lines are found by their runs of words.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -26,14 +26,16 @@ from staylens.llm.simhash import parted_cells
 from staylens.llm.work import column, id_and_text, numbered, written
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
-#: Shorter paragraphs are headings, notices and other common lines, not passages.
-LEAST_WORDS = 40
+#: Shorter paragraphs stay where they are when repeats are cut: headings, notices and other common lines.
+LEAST_CUT_WORDS = 20
+#: Characters in the longest line of wrapped text, at least and at most.
+WRAP_WIDTHS = 60, 120
 #: The chance that a pair exactly at the threshold shares a band, at least.
 RECALL = 0.995
 #: Members of one band value that a task compares at once, and rows a task is meant to get.
 CELL_PART, TASK_ROWS = 1024, 10_000
 
-_PARAGRAPH = "row long, doc_id long, paragraph int, start long, end long, words int, key binary, bands array<long>"
+_PARAGRAPH = "row long, doc_id long, paragraph int, last int, start long, end long, words int, key binary, bands array<long>"
 
 
 def tuned_bands(similarity: float, recall: float, values: int = 4) -> int:
@@ -51,11 +53,14 @@ def shingles(words: list[bytes]) -> np.ndarray:
     return np.unique(runs ^ (runs >> np.uint64(29)))
 
 
+@lru_cache(maxsize=4)
+def _factors(count: int) -> np.ndarray:
+    return np.random.default_rng(5).integers(0, 1 << 63, (count, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
 def signature_bands(runs: np.ndarray, bands: int, values: int = 4) -> np.ndarray:
     """One hash per band of the MinHash signature of a shingle set."""
-    rng = np.random.default_rng(5)
-    factors = rng.integers(0, 1 << 63, (bands * values, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    least = ((runs * factors) >> np.uint64(16)).min(axis=1).reshape(bands, values)
+    least = ((runs * _factors(bands * values)) >> np.uint64(16)).min(axis=1).reshape(bands, values)
     mixed = np.arange(bands, dtype=np.uint64)
     for i in range(values):
         mixed = (mixed ^ least[:, i]) * np.uint64(0xC2B2AE3D27D4EB4F)
@@ -63,28 +68,52 @@ def signature_bands(runs: np.ndarray, bands: int, values: int = 4) -> np.ndarray
     return mixed.view(np.int64)
 
 
-def _long_lines(text: str, least: int) -> Iterator[tuple[int, int, int, list[bytes]]]:
-    start = 0
-    for i, line in enumerate(text.split("\n")):
-        words = line.encode().lower().split() if len(line) >= 2 * least - 1 else []
-        if len(words) >= least:
-            yield i, start, start + len(line), words
-        start += len(line) + 1
+def _wrapped(lines: list[str]) -> list[bool]:
+    """Whether each of some short lines in a row goes on in the next one.
+
+    It does where the next word had no room, unless such lines mostly end
+    sentences: then they are lines of their own that happen to be equally long.
+    """
+    width = max(map(len, lines))
+    full = [len(a) + 1 + len(b.split(None, 1)[0]) > width for a, b in zip(lines, lines[1:], strict=False)]
+    ended = sum(f and line.rstrip()[-1] in ".!?:;" for f, line in zip(full, lines, strict=False))
+    return [f and width >= WRAP_WIDTHS[0] and 2 * ended < sum(full) for f in full] + [False]
+
+
+def text_paragraphs(text: str, least: int) -> Iterator[tuple[int, int, int, int, list[bytes]]]:
+    """First and last line, start, end and words of each paragraph of at least ``least`` words."""
+    lines = text.split("\n")
+    short = [len(line) <= WRAP_WIDTHS[1] and not line.isspace() and line != "" for line in lines]
+    goes_on: list[bool] = []
+    while len(goes_on) < len(lines):
+        i = j = len(goes_on)
+        while j < len(lines) and short[j]:
+            j += 1
+        goes_on += _wrapped(lines[i:j]) if j > i else [False]
+    first = start = end = 0
+    for i, line in enumerate(lines):
+        end += len(line)
+        if not goes_on[i]:
+            words = text[start:end].encode().lower().split() if end - start >= 2 * least - 1 else []
+            if len(words) >= least:
+                yield first, i, start, end, words
+            first, start = i + 1, end + 1
+        end += 1
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], bands: int, least: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = [
-            (row, doc_id, i, start, end, len(words), xxh3_128_digest(b" ".join(words)),
+            (row, doc_id, first, last, start, end, len(words), xxh3_128_digest(b" ".join(words)),
              signature_bands(shingles(words), bands))
             for row, doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("row", "doc_id", "text")), strict=True)
-            for i, start, end, words in _long_lines(text or "", least)
+            for first, last, start, end, words in text_paragraphs(text or "", least)
         ]
-        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
+        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64())]
         columns = list(zip(*out, strict=True)) or [()] * len(kinds)
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)],
-            names=["row", "doc_id", "paragraph", "start", "end", "words", "key", "bands"],
+            names=["row", "doc_id", "paragraph", "last", "start", "end", "words", "key", "bands"],
         )
 
 
@@ -92,7 +121,7 @@ def _texts(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordB
     for batch in batches:
         seen: dict[bytes, bytes] = {}
         for text in batch.column("text").to_pylist():
-            for _, _, _, words in _long_lines(text or "", least):
+            for *_, words in text_paragraphs(text or "", least):
                 joined = b" ".join(words)
                 seen[xxh3_128_digest(joined)] = joined
         yield pa.RecordBatch.from_arrays(
@@ -137,15 +166,16 @@ def repeated_paragraphs(
     id_col: str = "doc_id",
     text_col: str = "text",
     similarity: float = SIMILARITY,
-    least_words: int = LEAST_WORDS,
+    least_words: int = SHINGLE_WORDS,
     row_col: str | None = None,
 ) -> DataFrame:
     """One row for each occurrence of a paragraph that occurs more than once, alike or equal.
 
-    Returns row, doc_id, paragraph (line number), start and end (characters in
-    the text), words, keep (doc_id, row and paragraph of the occurrence that
+    Returns row, doc_id, paragraph and last (numbers of its first and last line),
+    start and end (characters in the text), words, keep (doc_id, row and paragraph of the occurrence that
     stays, the first by doc_id) and kept.  Words are compared with A-Z in lower
-    case, whatever the white space.  Null, empty and short texts have no rows.
+    case, whatever the white space.  Paragraphs of fewer than ``least_words``
+    have no rows.
     """
     rows = id_and_text(docs, id_col, text_col, row_col)
     bands = tuned_bands(similarity, RECALL)
@@ -175,12 +205,16 @@ def repeated_paragraphs(
     kept_by_key = labelled.join(repeated.select("component", "keep"), "component").select("key", "keep")
     own = (F.col("row") == F.col("keep.row")) & (F.col("paragraph") == F.col("keep.paragraph"))
     return found.join(kept_by_key, "key").select(
-        "row", "doc_id", "paragraph", "start", "end", "words", "keep", own.alias("kept")
+        "row", "doc_id", "paragraph", "last", "start", "end", "words", "keep", own.alias("kept")
     )
 
 
 def repeated_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    least_words: int = SHINGLE_WORDS,
+    row_col: str | None = None,
 ) -> DataFrame:
     """:func:`repeated_paragraphs`, and the passages that documents share within longer lines.
 
@@ -191,8 +225,10 @@ def repeated_passages(
     by doc_id.  Null, empty and short texts have no rows.
     """
     rows = id_and_text(docs, id_col, text_col, row_col)
-    lines = written(repeated_paragraphs(docs, id_col, text_col, row_col=row_col), "repeated-lines")
-    return lines.unionByName(shared_runs(rows, lines.where(~F.col("kept")).select("row", "paragraph")))
+    found = repeated_paragraphs(docs, id_col, text_col, least_words=least_words, row_col=row_col)
+    lines = written(found, "repeated-lines")
+    out = lines.where(~F.col("kept")).select("row", F.explode(F.sequence("paragraph", "last")).alias("paragraph"))
+    return lines.drop("last").unionByName(shared_runs(rows, out))
 
 
 @F.pandas_udf(StringType())
@@ -221,11 +257,12 @@ def _cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the passages that an earlier document, or line, holds already.
 
-    Only the text changes, and ``n_chars`` where there is such a column.  A
+    Paragraphs of fewer than ``LEAST_CUT_WORDS`` stay, unless they are part of a
+    longer shared passage.  Only the text changes, and ``n_chars`` where there is such a column.  A
     document of which nothing but white space is left goes.
     """
     rows, row = numbered(docs)
-    repeats = repeated_passages(rows, id_col, text_col, row_col=row).where(~F.col("kept"))
+    repeats = repeated_passages(rows, id_col, text_col, LEAST_CUT_WORDS, row).where(~F.col("kept"))
     cuts = repeats.groupBy(F.col("row").alias("cut_row")).agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
     text, whole = column(rows, text_col), F.col("cuts").isNull()
     joined = rows.join(cuts, column(rows, row) == F.col("cut_row"), "left")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import textwrap
+
 import numpy as np
 import pytest
 
@@ -96,6 +98,18 @@ def test_short_lines_beside_repeated_ones(spark):
     assert all(left[i].startswith(f"own{i}") and len(left[i].split()) <= 1 + 18 for i in (1, 2))
 
 
+def test_short_and_wrapped_paragraphs(spark):
+    line = " ".join(f"k{i}" for i in range(30))
+    wrapped = [textwrap.fill(PASSAGE, width) for width in (70, 90)]
+    docs = _docs(spark, [(1, line), (2, line.replace("k0", "other")), (3, f"own\n\n{wrapped[0]}"), (4, wrapped[1]), (5, "one two three four five"), (6, "one two three  four five")])
+    found = paragraphs.repeated_paragraphs(docs).collect()
+    assert {(r.doc_id, r.paragraph, r.words, r.keep.doc_id) for r in found} == {
+        (1, 0, 30, 1), (2, 0, 30, 1), (3, 2, 60, 3), (4, 0, 60, 3), (5, 0, 5, 5), (6, 0, 5, 5)
+    }
+    left = {r.doc_id: r.text for r in paragraphs.without_repeats(docs).collect()}
+    assert left == {r.doc_id: r.text for r in docs.collect() if r.doc_id not in (2, 4)}
+
+
 @pytest.mark.parametrize("words", [50, 57, 140])
 def test_runs_chosen_in_shared_words(words):
     rng = np.random.default_rng(words)
