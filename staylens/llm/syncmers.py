@@ -3,7 +3,8 @@
 A run of three words is an anchor when the smallest word hash in it is the
 first or the last one.  That depends on the run alone, so the same passage has
 the same anchors in every document, however the text around it changes.  A
-fingerprint is the smallest distinct anchor hashes of a text.
+fingerprint is all anchors of a text with their positions.  Two are compared by
+neighbouring anchors that are equally far apart in both, wherever they begin.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Words in a run, and hashes (32 bits each) in a fingerprint.
-RUN_WORDS, FINGERPRINT_HASHES = 3, 64
+#: Words in a run.
+RUN_WORDS = 3
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -44,30 +45,37 @@ def _anchors(hashes: Column, make: Callable[[Column, Column], Column]) -> Column
     )
 
 
-def anchors(text: Column) -> Column:
-    """The anchors of a text as an array of (position in words, hash)."""
+def fingerprint(text: Column) -> Column:
+    """All anchors of a text in order, as (position in words, hash); none for a text without words."""
     return _let(
         word_hashes(text),
         lambda h: _anchors(h, lambda i, value: F.struct(i.alias("position"), value.alias("hash"))),
     )
 
 
-def fingerprint(text: Column) -> Column:
-    """The smallest distinct anchor hashes of a text, ascending; none for a text without words."""
-    hashes = _let(word_hashes(text), lambda h: _anchors(h, lambda _, value: value))
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, FINGERPRINT_HASHES)
+def as_text(print_: Column) -> Column:
+    """A fingerprint as hexadecimal digits: eight for each anchor's position and eight for its hash."""
+    digits = lambda value: F.lpad(F.lower(F.hex(value)), 8, "0")
+    return F.array_join(F.transform(print_, lambda x: F.concat(digits(x["position"]), digits(x["hash"]))), "")
 
 
-def as_text(print_: Column) -> Column:
-    """A fingerprint as hexadecimal digits, eight for each hash."""
-    return F.array_join(F.transform(print_, lambda x: F.lpad(F.lower(F.hex(x)), 8, "0")), "")
+def _links(print_: Column) -> Column:
+    """A hash of each anchor, the next one and the words between them; of the anchor if it is alone."""
+
+    def link(anchors: Column, x: Column, i: Column) -> Column:
+        after = F.get(anchors, i + 1)
+        return F.xxhash64(x["hash"], after["position"] - x["position"], after["hash"])
+
+    return _let(
+        print_,
+        lambda p: F.transform(F.slice(p, 1, F.greatest(F.size(p) - 1, F.lit(1))), lambda x, i: link(p, x, i)),
+    )
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of anchors that two fingerprints' texts have in common (0 to 1).
+    """Share of neighbouring anchors that two fingerprints have in common (0 to 1).
 
     Two texts without words are alike.
     """
-    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, FINGERPRINT_HASHES)
-    shared = lambda union: F.size(F.array_intersect(F.array_intersect(a, b), union)) / F.size(union)
-    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(_let(smallest, shared))
+    share = lambda x, y: F.size(F.array_intersect(x, y)) / F.size(F.array_union(x, y))
+    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(_let(_links(a), lambda x: _let(_links(b), lambda y: share(x, y))))

@@ -53,9 +53,20 @@ def test_broken_framing_and_missing_segments():
 def test_anchors_do_not_depend_on_the_text_around(spark):
     passage = " ".join(f"w{i * i}" for i in range(40))
     rows = _docs(spark, [passage, f"before this {passage} and after", None, "one"])
-    found = rows.select(syncmers.anchors(F.col("text")).alias("a"), syncmers.fingerprint(F.col("text")).alias("p")).collect()
+    found = rows.select(syncmers.fingerprint(F.col("text")).alias("a")).collect()
     assert {x.hash for x in found[0].a} <= {x.hash for x in found[1].a}
-    assert [len(r.p) for r in found[2:]] == [0, 1]
+    assert [len(r.a) for r in found[2:]] == [0, 1]
+
+
+def test_small_edits_and_shared_passages_of_long_texts(spark):
+    long, other = ([f"{name}{i * i}" for i in range(3000)] for name in "ab")
+    edits = [long, [*long[:1500], "new", *long[1501:]], ["moved", *long], [*other, *long[:60]], other]
+    pairs = spark.createDataFrame([(i, " ".join(long), " ".join(e)) for i, e in enumerate(edits)], "i int, a string, b string")
+    prints = pairs.select("i", *(syncmers.fingerprint(F.col(c)).alias(c) for c in "ab"))
+    same, edited, moved, passage, none = (r[0] for r in prints.orderBy("i").select(syncmers.likeness(F.col("a"), F.col("b"))).collect())
+    assert same == 1 and none == 0
+    assert 0.99 < edited < 1 and 0.99 < moved
+    assert 0 < passage < 0.05
 
 
 def test_chain_marginals_against_all_labellings():
