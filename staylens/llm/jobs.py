@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import bpe, exact_dedup, katz, language_id, packing, paragraphs, quality, simhash
+from staylens.llm import bpe, exact_dedup, katz, language_id, packing, paragraphs, quality, repeated_lines, simhash
 from staylens.sources.tables import read_table
 
 
@@ -100,3 +100,10 @@ def page_languages(spark: SparkSession, root: str) -> DataFrame:
     """Language of every page, by a text model fitted on labelled documents."""
     model = language_id.train(read_table(spark, root, "documents"))
     return language_id.identified(read_table(spark, root, "pages"), model)
+
+
+def first_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of every document, those that an earlier one holds already, and a digest of the rest."""
+    found = repeated_lines.keep_bitmaps(read_table(spark, root, "documents"))
+    left = F.coalesce(repeated_lines.kept_text("text", "keep"), F.lit(""))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2(left, 256).alias("kept_sha256"))
