@@ -21,6 +21,8 @@ from staylens.llm.work import column, id_and_text, slices, text_bytes
 TRAINING_DOCUMENTS = 4000
 #: Gradient steps of a fit, and the weight that pulls parameters to zero.
 STEPS, SHRINK = 120, 1e-3
+#: Bytes of text scored at once: features take many times the memory of their text.
+SCORED_BYTES = 1 << 20
 
 _BYTES = np.arange(256)
 _UPPER = ((_BYTES >= 65) & (_BYTES <= 90)).astype(np.int32)
@@ -147,7 +149,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
 
 def _score(batches: Iterator[pa.RecordBatch], weights: np.ndarray, moves: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", 2000, 8 << 20):
+    for batch in slices(batches, "text", 2000, SCORED_BYTES):
         scores = document_scores(text_bytes(batch.column("text")), weights, moves)
         names = [n for n in batch.schema.names if n != "text"]
         yield pa.RecordBatch.from_arrays(
@@ -163,7 +165,7 @@ def scored(docs: DataFrame, model: tuple, id_col: str = "doc_id", text_col: str
 
 
 def _keep(batches: Iterator[pa.RecordBatch], text_col: str, least: float, weights: np.ndarray, moves: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, text_col, 2000, 8 << 20):
+    for batch in slices(batches, text_col, 2000, SCORED_BYTES):
         scores = document_scores(text_bytes(batch.column(text_col)), weights, moves)
         yield batch.filter(pa.array(scores >= least))
 
