@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.functions.dates import DATE_TEXT_PATTERN_SQL, nights_sql
+from staylens.functions.dates import DATE_TEXT_PATTERN_SQL, booking_date_sql, nights_sql
 from staylens.functions.jsonfields import json_object_sql, text_field_sql, whole_number_field_sql
 from staylens.functions.stays import (
     decode_children_sql,
@@ -25,7 +25,7 @@ from staylens.functions.stays import (
     stay_label_sql,
 )
 from staylens.operators import classify, counts, messages, ranking, validation, weather
-from staylens.plans import popular, results, seed, trends
+from staylens.plans import guests, history, popular, reconcile, results, seed, trends
 from staylens.plans.seed import DEFAULT_SEED_YEAR, classified_sql
 from staylens.sources import jsonlines
 from staylens.sources import tables as T
@@ -35,8 +35,8 @@ from staylens.sources.results import (
     overwrite_results,
     write_findings,
 )
-from staylens.streaming.results import start_results
-from staylens.workspace import ensure_checkpoint_dir, fresh_path, slug, work_path
+from staylens.streaming.results import create_current_results, current_results, start_results
+from staylens.workspace import ensure_checkpoint_dir, fresh_path, slug, work_path, write_once
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -163,6 +163,22 @@ FROM hotel_weather GROUP BY hotel_id, wthr_date HAVING count(*) > 1
 """
 
 
+def last_known_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Every history booking with its hotel's latest reading on or before the check-in day."""
+    return weather.last_known_weather(_read(spark, root, T.BOOKINGS), _read(spark, root, T.HOTEL_WEATHER))
+
+
+LAST_KNOWN_WEATHER_SQL = f"""
+WITH readings AS (
+  SELECT hotel_id, {booking_date_sql('wthr_date')} AS weather_day, max(avg_tmpr_c) AS avg_tmpr_c
+  FROM hotel_weather WHERE avg_tmpr_c IS NOT NULL GROUP BY ALL),
+days AS (SELECT id, hotel_id, srch_ci, {booking_date_sql('srch_ci')} AS day FROM bookings)
+SELECT d.id, d.hotel_id, d.srch_ci, r.weather_day, r.avg_tmpr_c, CAST(d.day - r.weather_day AS INTEGER) AS days_old
+FROM days d ASOF LEFT JOIN (SELECT * FROM readings WHERE weather_day IS NOT NULL) r
+  ON d.hotel_id = r.hotel_id AND d.day >= r.weather_day
+"""
+
+
 # The history seed ------------------------------------------------------------
 
 
@@ -185,16 +201,7 @@ def stored_seed(
     even if the history has changed.  A new checkpoint gets a new seed.
     """
     path = f"{checkpoint.rstrip('/')}-seed-{year}-above-{threshold}"
-    jvm = spark._jvm
-    final = jvm.org.apache.hadoop.fs.Path(path)
-    fs = final.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(final):
-        # Written whole to a private folder, then renamed into place in one
-        # step: a crashed or concurrent writer never leaves a partial seed.
-        staging = f"{path}.writing-{uuid.uuid4().hex}"
-        seed_by_hotel(spark, root, year, threshold).write.parquet(staging)
-        if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final) and not fs.exists(final):
-            raise RuntimeError(f"could not store the seed at {path}")
+    write_once(seed_by_hotel(spark, root, year, threshold), path)
     return seed.seed_rows(spark.read.parquet(path))
 
 
@@ -265,9 +272,16 @@ POPULAR_STAY_TYPES_WITH_SEED_ONLY_SQL = popular.POPULAR_STAY_TYPES_WITH_SEED_ONL
 
 def json_bookings_parse(spark: SparkSession, root: str) -> DataFrame:
     """Typed bookings from raw JSON lines; lines that are not JSON objects are quarantined."""
-    lines = _read(spark, root, T.BOOKING_JSON_LINES)
-    write_findings(jsonlines.unparsable_booking_lines(lines), fresh_path(spark, "quarantine", "json_lines"))
-    return jsonlines.parse_booking_lines(lines)
+    lines = _checked_lines(spark, root)
+    bad = lines.where("not is_object").select("line_id", "source_file", "value")
+    write_findings(bad, fresh_path(spark, "quarantine", "json_lines"))
+    return lines.where("is_object").drop("source_file", "is_object", "value")
+
+
+def _checked_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The raw JSON lines parsed once into a table under the shared folder."""
+    checked = jsonlines.checked_booking_lines(_read(spark, root, T.BOOKING_JSON_LINES))
+    return write_findings(checked, fresh_path(spark, "booking_lines"))
 
 
 def _json_booking_field(name: str, kind: str) -> str:
@@ -290,6 +304,24 @@ WHERE doc IS NOT NULL
 """
 
 
+def history_year_load(spark: SparkSession, root: str, year: int = 2017, target: str | None = None) -> DataFrame:
+    """Loads a finished year's landed files and JSON lines into the booking history; returns that partition.
+
+    ``target`` is the history's folder, partitioned by ``year_in``; without it
+    all loads of ``root`` share one under the shared folder.  Lines that are not
+    JSON objects or have no id are quarantined.
+    """
+    target = target or work_path(spark, "history", slug(root))
+    lines = _checked_lines(spark, root)
+    bad = lines.where("id is null").select("line_id", "source_file", "is_object", "value")
+    write_findings(bad, fresh_path(spark, "quarantine", "history_lines"))
+    history.load_year(history.year_records(_read(spark, root, T.BOOKING_FEED), lines, year), target)
+    return T.bookings_of_year(spark.read.parquet(target), year)
+
+
+HISTORY_YEAR_LOAD_SQL = history.HISTORY_YEAR_LOAD_SQL % JSON_BOOKINGS_PARSE_SQL
+
+
 def invalid_booking_dates(spark: SparkSession, root: str) -> DataFrame:
     """Present but invalid check-in and check-out values of history and landed bookings."""
     found = validation.invalid_booking_dates(_read(spark, root, T.BOOKINGS), T.BOOKINGS).unionByName(
@@ -381,6 +413,30 @@ def stay_type_rank_changes(spark: SparkSession, root: str) -> DataFrame:
 STAY_TYPE_RANK_CHANGES_SQL = trends.STAY_TYPE_RANK_CHANGES_SQL
 
 
+def busiest_nights(spark: SparkSession, root: str) -> DataFrame:
+    """Per hotel the most guests in house in one night, and the first night with that many."""
+    return trends.busiest_nights(_read(spark, root, T.BOOKINGS), _read(spark, root, T.BOOKING_FEED))
+
+
+BUSIEST_NIGHTS_SQL = trends.BUSIEST_NIGHTS_SQL
+
+
+def booking_pace(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings on the books per hotel, check-in month and months ahead, 2016 against 2017."""
+    return trends.booking_pace(_read(spark, root, T.BOOKINGS), _read(spark, root, T.BOOKING_FEED))
+
+
+BOOKING_PACE_SQL = trends.BOOKING_PACE_SQL
+
+
+def returning_guests(spark: SparkSession, root: str) -> DataFrame:
+    """Per hotel the guests of 2016 and 2017, those who returned and those who moved to other hotels."""
+    return guests.returning_guests(_read(spark, root, T.BOOKINGS), _read(spark, root, T.BOOKING_FEED))
+
+
+RETURNING_GUESTS_SQL = guests.RETURNING_GUESTS_SQL
+
+
 # Count messages ------------------------------------------------------------------
 
 
@@ -556,20 +612,22 @@ def visit_results_stream(
     """Merges the messages that are new since the last run into the results table; returns the table.
 
     A group keeps the largest count it has ever had.  Pass the same ``table``
-    and ``checkpoint`` to each run; without them a run starts from the rows of
+    (of :func:`staylens.streaming.results.create_current_results`) and ``checkpoint`` to each run; without them a run starts from the rows of
     ``visit_results`` and reads the whole message log.
     """
-    table = table or new_results_table(spark, root)
+    if table is None:
+        table = f"visit_results_{uuid.uuid4().hex[:12]}"
+        create_current_results(spark, table, fresh_path(spark, "results"), _read(spark, root, T.VISIT_RESULTS))
+    checkpoint = checkpoint or fresh_path(spark, "results-checkpoints")
     query = start_results(
         T.stream_table(spark, root, T.COUNT_MESSAGES),
         table,
-        snapshots=fresh_path(spark, "results"),
-        checkpoint=checkpoint or fresh_path(spark, "results-checkpoints"),
+        work=f"{checkpoint.rstrip('/')}-merged",
+        checkpoint=checkpoint,
         trigger={"availableNow": True},
     )
     query.awaitTermination()
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    return current_results(spark, table)
 
 
 VISIT_RESULTS_STREAM_SQL = f"""
@@ -580,6 +638,20 @@ GROUP BY ALL
 """
 
 
+def reconcile_visit_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Groups whose count differs between bookings, count messages and results table, with the job at fault.
+
+    Reads all tables by their catalog names; those of a folder are registered first.
+    """
+    names = (T.BOOKINGS, T.HOTEL_WEATHER, T.BOOKING_FEED, T.COUNT_MESSAGES, T.VISIT_RESULTS)
+    root = T.registered(spark, root, *names)
+    published = results.visit_result_rows(_read(spark, root, T.COUNT_MESSAGES))
+    return reconcile.differing_counts(popular_stay_types(spark, root), published, _read(spark, root, T.VISIT_RESULTS))
+
+
+RECONCILE_VISIT_COUNTS_SQL = reconcile.RECONCILE_VISIT_COUNTS_SQL
+
+
 # Ranking the results table ------------------------------------------------------------
 
 

@@ -6,9 +6,11 @@ adaptive execution picks the join strategy from runtime sizes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.functions.dates import parse_booking_date
+
 # Hotel-days strictly above this mean temperature (degrees C) are warm.
 DEFAULT_THRESHOLD_C = 0.0
 
@@ -60,3 +62,29 @@ def duplicate_weather_days(weather: DataFrame) -> DataFrame:
         )
         .where(F.col("weather_rows") > 1)
     )
+
+
+def last_known_weather(bookings: DataFrame, weather: DataFrame) -> DataFrame:
+    """Every booking with the latest reading of its hotel on or before the check-in day.
+
+    Returns id, hotel_id, srch_ci, ``weather_day``, ``avg_tmpr_c`` (the day's
+    highest reading) and ``days_old``; the last three are null without such a
+    reading.  Readings and the distinct check-in days are put in order per hotel
+    and each day takes the reading before it; only then do bookings join their
+    day.  So a hotel's window holds days, not bookings.
+    """
+    readings = (
+        weather.select("hotel_id", parse_booking_date("wthr_date").alias("day"), "avg_tmpr_c")
+        .where("hotel_id is not null and day is not null and avg_tmpr_c is not null")
+        .groupBy("hotel_id", "day").agg(F.max("avg_tmpr_c").alias("avg_tmpr_c"))
+        .select("hotel_id", "day", F.struct(F.col("day").alias("weather_day"), "avg_tmpr_c").alias("reading"), F.lit(False).alias("asked"))
+    )
+    stays = bookings.select("id", "hotel_id", "srch_ci", parse_booking_date("srch_ci").alias("day"))
+    asked = stays.select("hotel_id", "day").where("hotel_id is not null and day is not null").distinct()
+    days = readings.unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+    before = Window.partitionBy("hotel_id").orderBy("day", "asked").rowsBetween(Window.unboundedPreceding, 0)
+    known = days.withColumn("reading", F.last("reading", ignorenulls=True).over(before)).where("asked")
+    return stays.join(known.select("hotel_id", "day", "reading"), ["hotel_id", "day"], "left").select(
+        "id", "hotel_id", "srch_ci", "reading.weather_day", "reading.avg_tmpr_c",
+        F.datediff("day", "reading.weather_day").alias("days_old"),
+    )

@@ -45,3 +45,17 @@ def parse_booking_lines(lines: DataFrame, value_col: str = "value", carry=("line
 def unparsable_booking_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Lines that are not JSON objects, with ``line_id`` and ``source_file`` for quarantine."""
     return lines.where(parse_json_object(value_col).isNull()).select("line_id", "source_file", value_col)
+
+
+def checked_booking_lines(lines: DataFrame) -> DataFrame:
+    """Every line once, parsed once: ``line_id``, ``source_file``, the typed fields and ``is_object``.
+
+    ``value`` keeps the text of lines that are not JSON objects.  Write the
+    result, and take both the bookings and the quarantine from it.
+    """
+    parsed = F.inline(F.array(F.struct(parse_json_object("value").alias("_doc"))))  # not merged into its uses
+    doc = F.col("_doc")
+    return lines.select("line_id", "source_file", "value", parsed).select(
+        "line_id", "source_file", doc.isNotNull().alias("is_object"), F.when(doc.isNull(), F.col("value")).alias("value"),
+        *_typed_fields(doc),
+    )

@@ -15,6 +15,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.workspace import slug
+
 BOOKINGS = "bookings"
 BOOKING_FEED = "booking_feed"
 BOOKING_JSON_LINES = "booking_json_lines"
@@ -41,6 +43,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def registered(spark: SparkSession, root: str, *names: str) -> str:
+    """The root of a catalog schema that holds the named tables of the folder ``root``.
+
+    The tables stay where they are; the catalog only knows them by name.  A
+    root that names a schema already is returned as it is.
+    """
+    if root.startswith(CATALOG_ROOT):
+        return root
+    schema = f"tables_of_{slug(root).rpartition('-')[2]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
+    for name in names:
+        if not spark.catalog.tableExists(f"{schema}.{name}"):
+            spark.catalog.createTable(f"{schema}.{name}", table_path(root, name), "parquet")
+        spark.catalog.refreshTable(f"{schema}.{name}")
+    return CATALOG_ROOT + schema
+
+
 def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """:func:`read_table` as a stream of the table's present and later files."""
     if root.startswith(CATALOG_ROOT):

@@ -14,7 +14,7 @@ import posixpath
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class WorkspaceNotConfigured(RuntimeError):
@@ -53,3 +53,30 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared folder if it has no folder yet."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(work_path(spark, "rdd-checkpoints"))
+
+
+def write_once(rows: DataFrame, path: str) -> bool:
+    """Writes ``rows`` as the Parquet folder ``path`` unless it exists, whole or not at all.
+
+    Returns whether this call made the folder.  The rows go to a private
+    folder beside it, which is renamed into place in one step: a crashed or
+    concurrent writer never leaves a partial table.
+    """
+    spark = rows.sparkSession
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    final = hadoop_path(path)
+    fs = final.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(final):
+        return False
+    staging = posixpath.join(posixpath.dirname(path), f"_writing-{uuid.uuid4().hex}")
+    rows.write.parquet(staging)
+    made = fs.rename(hadoop_path(staging), final)
+    if not made and not fs.exists(final):
+        raise RuntimeError(f"could not write {path}")
+    return made
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller has made itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

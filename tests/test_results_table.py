@@ -11,6 +11,7 @@ from helpers import data_dir
 from staylens import jobs
 from staylens.plans.results import merge_results
 from staylens.sources.results import append_results, create_results_table
+from staylens.streaming.results import ResultsMerger, create_current_results, current_results
 
 
 def table(spark, scratch):
@@ -108,20 +109,20 @@ def test_merge_keeping_the_larger_count_ignores_stale_replays(spark):
 
 def test_runs_without_a_table_append_to_one(spark):
     root = data_dir("odd")
-    tables = lambda: {t.name for t in spark.catalog.listTables() if t.name.startswith("visit_results_of_")}
+    sizes = lambda: {t.name: spark.table(t.name).count() for t in spark.catalog.listTables() if t.name.startswith("visit_results_of_")}
     n = jobs.visit_results_job(spark, root).count()
-    (name,) = tables()
-    before = spark.table(name).count()
+    before = sizes()
     jobs.visit_results_job(spark, root)
-    assert tables() == {name}
-    assert spark.table(name).count() == before + n
+    assert sizes().keys() == before.keys()
+    assert [size - before[name] for name, size in sizes().items() if size != before[name]] == [n]
 
 
 def test_result_stream_reads_only_new_messages_and_never_lowers_a_count(spark, scratch):
     log = spark.read.parquet(f"{data_dir('odd')}/count_messages.parquet")
     path = f"{scratch}/count_messages.parquet"
     log.where("log_offset % 2 = 0").write.parquet(path)
-    name, whole = table(spark, scratch), table(spark, scratch)
+    name, whole = f"current_{uuid.uuid4().hex[:8]}", table(spark, scratch)
+    create_current_results(spark, name, f"{scratch}/current", spark.table(whole))
     jobs.visit_results_stream(spark, scratch, name, f"{scratch}/checkpoint")
     log.where("log_offset % 2 = 1 or log_offset is null").write.mode("append").parquet(path)
     log.limit(20).write.mode("append").parquet(path)
@@ -138,3 +139,49 @@ def test_jobs_read_their_tables_from_the_catalog(spark, scratch):
     assert rows(jobs.historical_seed(spark, f"catalog:{schema}")) == rows(jobs.historical_seed(spark, root))
     found = jobs.visit_results_job(spark, f"catalog:{schema}", table(spark, scratch))
     assert rows(found) == rows(jobs.visit_results_job(spark, root, table(spark, scratch)))
+
+
+def _files(folder):
+    """The data files of each part of a table."""
+    parts = [part for part in os.listdir(folder) if part.startswith("part=")]
+    return {part: sorted(f for f in os.listdir(os.path.join(folder, part)) if f.endswith(".parquet")) for part in parts}
+
+
+def _message(hotel, count):
+    return (f'{{"count":"{count}","hotelKey":"{hotel}_0_0"}}',)
+
+
+def test_a_micro_batch_rewrites_only_the_parts_whose_counts_rose(spark, scratch):
+    schema, name, folder = "hotel_id string, visit_type string, children string, vCounts long", f"parts_{uuid.uuid4().hex[:8]}", f"{scratch}/parts"
+    # made-up results rows, one group twice
+    rows_before = [(str(h), "short stay", "no children", 5) for h in range(40)] + [("7", "short stay", "no children", 3)]
+    create_current_results(spark, name, folder, spark.createDataFrame(rows_before, schema), parts=8)
+    before, merge = _files(folder), ResultsMerger(name, f"{scratch}/work")
+    assert current_results(spark, name).count() == 40
+
+    merge(spark.createDataFrame([_message(3, 9), _message(4, 5), _message(5, 2)], "value string"), 0)
+    after = _files(folder)
+    assert len([part for part in before if before[part] != after[part]]) == 1
+    assert all(len(files) == 1 for files in after.values())
+    counts = {r.hotel_id: r.vCounts for r in current_results(spark, name).collect()}
+    assert counts == {str(h): 9 if h == 3 else 5 for h in range(40)}
+
+    merge(spark.createDataFrame([_message(99, 1)], "value string"), 1)
+    assert current_results(spark, name).count() == 41
+    assert os.listdir(f"{scratch}/work") == []
+
+
+def test_a_repeated_micro_batch_restores_parts_that_were_being_replaced(spark, scratch, monkeypatch):
+    schema, name, folder = "hotel_id string, visit_type string, children string, vCounts long", f"parts_{uuid.uuid4().hex[:8]}", f"{scratch}/parts"
+    # made-up results rows
+    create_current_results(spark, name, folder, spark.createDataFrame([("1", "short stay", "no children", 5), ("2", "short stay", "no children", 6)], schema), parts=1)
+    messages = spark.createDataFrame([_message(1, 9)], "value string")
+    with monkeypatch.context() as broken:
+        broken.setattr("pyspark.sql.readwriter.DataFrameWriter.insertInto", lambda *a, **b: 1 / 0)
+        try:
+            ResultsMerger(name, f"{scratch}/work")(messages, 0)
+        except ZeroDivisionError:
+            pass
+    spark.sql(f"ALTER TABLE {name} DROP PARTITION (part = 0)")  # as a stop between removal and replacement leaves it
+    ResultsMerger(name, f"{scratch}/work")(messages, 0)
+    assert {r.hotel_id: r.vCounts for r in current_results(spark, name).collect()} == {"1": 9, "2": 6}
