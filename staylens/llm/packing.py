@@ -61,7 +61,7 @@ def _tokens(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterat
     encoder = unit_encoder(path, False)
     directions = _directions(encoder.tokenizer.get_vocab_size())
     end = np.array([end_id], dtype=encoder.dtype)
-    for batch in slices(batches, "text", 2000, 8 << 20):
+    for batch in slices(batches, "text", 2000, 1 << 20):
         ids = [np.concatenate([encoder.ids(t.split()), end]) for t in text_bytes(batch.column("text"))]
         sizes = np.array([len(i) for i in ids], dtype=np.int64)
         vectors = np.array([directions[i].mean(axis=0) for i in ids]).reshape(-1, DIMENSIONS)
@@ -155,9 +155,10 @@ def packed_sequences(
     )
     totals = places.groupBy("part").agg(F.sum("doc_tokens").alias("n")).orderBy("part").collect()
     starts = np.cumsum([0, *(t.n for t in totals)]).tolist()
-    base = docs.sparkSession.createDataFrame(
-        [(t.part, start) for t, start in zip(totals, starts, strict=False)], "part long, base long"
-    )
+    # An Arrow table needs no Python workers of its own on the executors.
+    base = docs.sparkSession.createDataFrame(pa.table(
+        {"part": pa.array([t.part for t in totals], pa.int64()), "base": pa.array(starts[:-1], pa.int64())}
+    ))
     return (
         places.join(base, "part")
         .select("row", (F.col("base") + F.col("before")).alias("place"))
