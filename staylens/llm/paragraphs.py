@@ -273,8 +273,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             F.when(whole, column(rows, "n_chars"))
             .otherwise(F.char_length(left)).cast(docs.schema["n_chars"].dataType).alias("n_chars")
         )
+    # Marked as not deterministic, so that the filter below doesn't have every text cut twice.
+    cut = _cut.asNondeterministic()
     return (
-        joined.withColumn("left_text", _cut(F.when(~whole, text), "cuts"))
+        joined.withColumn("left_text", cut(F.when(~whole, text), "cuts"))
         .where(whole | (F.trim(F.translate(left, "\n\r\t", "   ")) != ""))
         .select(*(new.get(c, column(rows, c)) for c in docs.columns))
     )
