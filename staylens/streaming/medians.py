@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from staylens.functions.stays import INCORRECT_STAY_CODE
 from staylens.operators.classify import with_stay_class
 from staylens.streaming.sinks import ParquetLogSink
 from staylens.streaming.visits import start_updates
@@ -20,7 +21,6 @@ from staylens.streaming.visits import start_updates
 SKETCH_SIZE = 200
 
 GROUP = ("hotel_id", "children_flag")
-INCORRECT_STAY_CODE = "5"
 
 
 def nights_sketches(bookings: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
