@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from staylens.llm.work import column, written
 
 #: Bytes of content in a record, in a transfer chunk, and records in a file.
-SEGMENT_BYTES, CHUNK_BYTES, FILE_RECORDS = 65_536, 8192, 2000
+SEGMENT_BYTES, CHUNK_BYTES, FILE_RECORDS = 4096, 2048, 2000
 #: Shorter payloads are always stored; only longer ones refer to an equal one.
 LEAST_REVISIT_BYTES = 1000
 
@@ -115,7 +115,8 @@ def write_archive(
     Of pages with equal payloads of at least ``LEAST_REVISIT_BYTES`` the one with
     the largest id is stored in full and the others refer to it.  A null payload
     is empty.  A record's name holds its payload's digest, so that rows that
-    repeat an id with other payloads stay apart.
+    repeat an id with other payloads stay apart.  A page of any length is cut into
+    segments of ``SEGMENT_BYTES``; an empty table gives an archive without records.
     """
     rows = pages.select(
         column(pages, id_col).cast("long").alias("id"),
