@@ -18,12 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from staylens.llm.work import id_and_text
+from staylens.llm.work import id_and_text, slices
 
 #: Encoded units that a worker remembers (about 200 bytes each), and the length of the longest;
 #: others are encoded each time.
 REMEMBERED_UNITS, REMEMBERED_LENGTH = 1_000_000, 64
 
+#: Bytes of text that a worker encodes before it hands on the ids.
+_TEXT_BYTES = 1 << 20
+
 #: Unicode white space, as the split pattern's \s means it.
 _WS = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _UNITS = re.compile(f" ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
@@ -90,29 +93,35 @@ def decode_ids(ids: np.ndarray, path: str) -> bytes:
     return b"".join(map(token_bytes(path).__getitem__, ids.tolist()))
 
 
+@lru_cache(maxsize=4)
+def _token_lengths(path: str) -> np.ndarray:
+    return np.array([len(t) for t in token_bytes(path)], dtype=np.int64)
+
+
 def character_offsets(ids: np.ndarray, path: str) -> np.ndarray:
     """For each id the first and the end character it touches, as an (n, 2) array.
 
     A token that holds part of a character touches all of it.
     """
-    table = token_bytes(path)
-    ends = np.cumsum([len(table[i]) for i in ids.tolist()], dtype=np.int64)
-    data = np.frombuffer(decode_ids(ids, path), dtype=np.uint8)
-    character = np.cumsum((data & 0xC0) != 0x80) - 1
-    starts = np.r_[0, ends[:-1]].astype(np.int64)
-    return np.stack([character[starts], character[ends - 1] + 1], axis=1) if len(ids) else np.zeros((0, 2), np.int64)
+    if not len(ids):
+        return np.zeros((0, 2), np.int64)
+    lengths = _token_lengths(path)[ids]
+    ends = np.cumsum(lengths)
+    character = np.cumsum((np.frombuffer(decode_ids(ids, path), dtype=np.uint8) & 0xC0) != 0x80) - 1
+    return np.stack([character[ends - lengths], character[ends - 1] + 1], axis=1)
+
+
+def _lists(values: list[np.ndarray], kind: np.dtype) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, values)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, kind), *values]).astype(kind)))
 
 
 def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, "text", 10_000, _TEXT_BYTES):
         ids = [encode_text(t or "", path) for t in batch.column("text").to_pylist()]
         spans = [character_offsets(i, path).ravel() for i in ids]
         yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id"),
-                pa.array(ids, pa.list_(pa.int32())),
-                pa.array(spans, pa.list_(pa.int64())),
-            ],
+            [batch.column("doc_id"), _lists(ids, np.int32), _lists(spans, np.int64)],
             names=["doc_id", "ids", "offsets"],
         )
 
@@ -121,37 +130,42 @@ def encoded(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str =
     """``doc_id``, ``ids`` and ``offsets`` (first and end character of each id in turn).
 
     ``path`` names a byte-level tokenizer file that every executor can read.
-    Null and empty texts have no ids.
+    Null and empty texts have no ids; an empty table gives an empty result.  A
+    very long text is encoded whole, alone in its batch.
     """
     return id_and_text(docs, id_col, text_col).mapInArrow(
         partial(_encode, path=path), "doc_id long, ids array<int>, offsets array<long>"
     )
 
 
-def _round_trip(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+def _digests(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    """Counts and digests of what :func:`_encode` makes of the texts."""
     decimal = [str(i) for i in range(len(token_bytes(path)))]
-    for batch in batches:
-        counts, id_hashes, text_hashes = [], [], []
-        for text in batch.column("text"):
-            ids = encode_text(text.as_py() or "", path)
-            counts.append(len(ids))
-            listed = " ".join(map(decimal.__getitem__, ids.tolist()))
-            id_hashes.append(hashlib.sha256(listed.encode()).hexdigest())
-            text_hashes.append(hashlib.sha256(decode_ids(ids, path)).hexdigest())
+    sha256 = lambda data: hashlib.sha256(data).hexdigest()
+    for batch in _encode(batches, path):
+        ids = [i.values.to_numpy() for i in batch.column("ids")]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(id_hashes), pa.array(text_hashes)],
-            names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+            [
+                batch.column("doc_id"),
+                pa.array(map(len, ids), pa.int64()),
+                pa.array([sha256(" ".join(map(decimal.__getitem__, i.tolist())).encode()) for i in ids], pa.string()),
+                pa.array([sha256(decode_ids(i, path)) for i in ids], pa.string()),
+                pa.array([sha256(o.values.to_numpy().astype("<i8")) for o in batch.column("offsets")], pa.string()),
+            ],
+            names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "offsets_sha256"],
         )
 
 
 def round_trips(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode and decode every text: its number of ids and digests of the ids and the decoded bytes.
+    """Encode and decode every text: its number of ids and digests of ids, decoded bytes and offsets.
 
     ``ids_sha256`` is over the decimal ids joined by one space.  A
     ``decoded_sha256`` other than the text's own shows a text that does not
-    survive the round trip.
+    survive the round trip.  ``offsets_sha256`` is over the offsets of
+    :func:`encoded` as little-endian 64-bit numbers.  Null, empty and very long
+    texts and empty tables are treated as there.
     """
     return id_and_text(docs, id_col, text_col).mapInArrow(
-        partial(_round_trip, path=path),
-        "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string",
+        partial(_digests, path=path),
+        "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, offsets_sha256 string",
     )
