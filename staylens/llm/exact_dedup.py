@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.work import column, id_and_text, numbered, text_bytes, written
@@ -94,9 +94,10 @@ def _build(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def _look_up(asked: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
-    out = asked[["digest", "keep_id", "keep_row", "group_size"]].astype(
-        {"keep_id": "Int64", "keep_row": "Int64", "group_size": "Int64"}
-    )
+    """What the index holds of the digests asked for; ``known`` is false, and the rest null, for others."""
+    out = pd.DataFrame({"digest": asked["digest"]})
+    for name in ("keep_id", "keep_row", "group_size"):
+        out[name] = pd.array([pd.NA] * len(out), dtype="Int64")
     out["known"] = False
     if len(index) and len(asked):
         shard, digests = index.iloc[0], _words(asked["digest"])
@@ -129,23 +130,40 @@ def text_digests(rows: DataFrame) -> DataFrame:
     return written(rows.mapInArrow(_digest, "row long, doc_id long, digest binary"), "digests")
 
 
-def _winners(digests: DataFrame, shards: int) -> DataFrame:
+def _winners(digests: DataFrame) -> DataFrame:
     best = F.max(F.struct("doc_id", "row"))
     return (
         digests.groupBy("digest")
         .agg(best.alias("best"), F.count("*").alias("group_size"))
-        .select(
-            F.pmod(F.xxhash64("digest"), F.lit(shards)).alias("shard"),
-            "digest",
-            F.col("best.doc_id").alias("keep_id"),
-            F.col("best.row").alias("keep_row"),
-            "group_size",
-        )
+        .select("digest", F.col("best.doc_id").alias("keep_id"), F.col("best.row").alias("keep_row"), "group_size")
+    )
+
+
+def _shard(shards: int) -> Column:
+    return F.pmod(F.xxhash64("digest"), F.lit(shards)).alias("shard")
+
+
+def build_index(history: DataFrame, shards: int) -> DataFrame:
+    """The perfect-hash index of a history's distinct digests, one row per shard."""
+    return _winners(history).select(_shard(shards), "*").groupBy("shard").applyInPandas(_build, _INDEX)
+
+
+def decisions(digests: DataFrame, index: DataFrame, shards: int) -> DataFrame:
+    """``keep_id``, ``keep_row``, ``group_size`` and ``known`` of each distinct digest.
+
+    They come from the index where it holds the digest; only the rows of other
+    digests are grouped among themselves.
+    """
+    asked = digests.select("digest").distinct().select(_shard(shards), "digest")
+    found = written(
+        asked.groupBy("shard").cogroup(index.groupBy("shard")).applyInPandas(_look_up, _DECISION), "lookup"
     )
+    new = digests.join(found.where(~F.col("known")).select("digest"), "digest", "left_semi")
+    return found.where("known").unionByName(_winners(new).withColumn("known", F.lit(False)))
 
 
 def copies_by_digest(digests: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Group documents by digest against an index of ``history`` (by default: the same table).
+    """Group documents by digest through an index of ``history`` (by default: the same table).
 
     Both tables come from :func:`text_digests`.  Returns every row of
     ``digests`` with ``keep_id``, ``keep_row``, ``group_size`` and ``kept``.
@@ -156,13 +174,7 @@ def copies_by_digest(digests: DataFrame, history: DataFrame | None = None) -> Da
     """
     known = digests if history is None else history
     shards = max(1, -(-known.count() // SHARD_DIGESTS))
-    index = _winners(known, shards).groupBy("shard").applyInPandas(_build, _INDEX)
-    found = (
-        _winners(digests, shards)
-        .groupBy("shard")
-        .cogroup(index.groupBy("shard"))
-        .applyInPandas(_look_up, _DECISION)
-    )
+    found = decisions(digests, build_index(known, shards), shards)
     stays = F.col("row") == F.col("keep_row")
     if history is not None:
         stays = stays & ~F.col("known")

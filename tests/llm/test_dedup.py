@@ -34,6 +34,16 @@ def test_texts_of_a_history_are_repeats(spark):
     assert {(r.doc_id, r.keep_id, r.kept) for r in found.collect()} == {(7, 1, False), (8, 9, False), (9, 9, True)}
 
 
+def test_the_index_decides_what_it_holds(spark):
+    """The second index is altered on purpose, to show where the decisions come from."""
+    digests = exact_dedup.text_digests(_docs(spark, [(1, "a"), (2, "a"), (3, "b"), (None, None)]).selectExpr("coalesce(doc_id, 9) as row", "doc_id", "text"))
+    index = exact_dedup.build_index(digests, 2)
+    of = lambda index: {(r.keep_id, r.group_size, r.known) for r in exact_dedup.decisions(digests, index, 2).collect()}
+    assert of(index) == {(2, 2, True), (3, 1, True), (None, 1, True)}
+    assert of(index.limit(0)) == {(2, 2, False), (3, 1, False), (None, 1, False)}
+    assert of(exact_dedup.build_index(digests.where("row != 2"), 2)) == {(1, 1, True), (3, 1, True), (None, 1, True)}
+
+
 def test_perfect_hash_is_minimal():
     digests = np.random.default_rng(3).integers(0, 1 << 63, (5000, 4), dtype=np.uint64)
     levels, slots = exact_dedup.build_levels(digests)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import os
 import zlib
 
 import numpy as np
+import tiktoken
 from pyspark.sql import functions as F
 
 from staylens.llm import bpe, language_id, packing, quality, syncmers, warc
@@ -31,6 +34,27 @@ def test_archives_come_back_whole(spark, scratch):
         (1, 180_000, "response", None), (2, 1500, "revisit", 3), (3, 1500, "response", None),
         (4, 0, "response", None), (None, 12, "response", None),
     }
+    sha1 = {r.page_id: hashlib.sha1((r.html or "").encode()).hexdigest() for r in pages.collect()}
+    assert {r.page_id: r.payload_digest for r in found} == sha1
+
+
+def test_longer_pages_come_back_through_their_segments(spark, scratch):
+    texts = {i: f"{i} é" * (i * 700) for i in range(5)}
+    pages = spark.createDataFrame([(i, None, t) for i, t in texts.items()], "page_id long, url string, html string")
+    warc.write_archive(pages, f"{scratch}/archive")
+    records = warc.read_records(spark, f"{scratch}/archive")
+    assert records.where("kind = 'continuation'").count() >= 4
+    assert all(len(r.block) <= warc.SEGMENT_BYTES for r in records.collect())
+    back = {bytes(r.payload).decode() for r in warc.payloads(records).where("whole").collect()}
+    assert back == set(texts.values())
+    lost = warc.payloads(records.where("segment != 2")).where("not whole")
+    assert lost.count() == records.where("segment = 2").count() > 0
+
+
+def test_an_archive_of_nothing(spark, scratch):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.write_archive(pages, f"{scratch}/archive")
+    assert warc.captured_pages(warc.read_records(spark, f"{scratch}/archive")).count() == 0
 
 
 def test_pages_that_repeat_an_id_stay_apart(spark, scratch):
@@ -118,6 +142,28 @@ def test_encoding_round_trip_and_offsets():
         assert not len(ids) or (offsets[0][0] == 0 and offsets[-1][1] == len(text))
 
 
+def test_encoded_documents_against_another_library(spark):
+    """Ids as tiktoken gives them by the same ranks, and offsets that cover each token's characters."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    other = tiktoken.Encoding("same ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    texts = [*TEXTS, "tab\t\tand\u3000wide  space\r\n it's 12,5%", "ßçø 漢字かな 👩‍👩‍👧"]
+    docs = _docs(spark, texts)
+    found = {r.doc_id: r for r in bpe.encoded(docs, BYTE_BPE).collect()}
+    digests = {r.doc_id: r for r in bpe.round_trips(docs, BYTE_BPE).collect()}
+    sha256 = lambda data: hashlib.sha256(data).hexdigest()
+    for i, text in enumerate(t or "" for t in texts):
+        ids, offsets = found[i].ids, np.array(found[i].offsets, "<i8")
+        assert ids == other.encode_ordinary(text)
+        for token, (start, end) in zip(ids, offsets.reshape(-1, 2), strict=True):
+            assert other.decode_single_token_bytes(token) in text[start:end].encode()
+        assert digests[i][1:] == (
+            len(ids), sha256(" ".join(map(str, ids)).encode()), sha256(text.encode()), sha256(offsets.tobytes())
+        )
+    assert bpe.encoded(_docs(spark, []), BYTE_BPE).count() == bpe.round_trips(_docs(spark, []), BYTE_BPE).count() == 0
+
+
 def test_sequences_hold_every_id_once(spark):
     found = packing.packed_sequences(_docs(spark, TEXTS), WORD_BPE, 2, length=64).collect()
     tokenizer = bpe.unit_encoder(WORD_BPE, False).tokenizer
