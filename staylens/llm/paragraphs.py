@@ -219,10 +219,11 @@ def repeated_passages(
     """:func:`repeated_paragraphs`, and the passages that documents share within longer lines.
 
     A passage of 50 or more words that stands in several documents is always
-    found, whatever surrounds it and wherever its lines break; shorter ones of
-    at least 32 words may be.  Both kinds have the same columns; a shared
+    found, whatever surrounds it and wherever its lines break, and reported from
+    its first word to its last; shorter ones of at least 32 words may be.  Both kinds have the same columns; a shared
     passage has the number of its first line, and stays in the first document
-    by doc_id.  Null, empty and short texts have no rows.
+    by doc_id.  Null, empty and short texts have no rows; very long ones are
+    compared whole.  An empty table gives an empty result.
     """
     rows = id_and_text(docs, id_col, text_col, row_col)
     found = repeated_paragraphs(docs, id_col, text_col, least_words=least_words, row_col=row_col)

@@ -3,18 +3,22 @@
 Every run of ``RUN_WORDS`` words has a hash, and of each ``CHOSEN_FROM`` runs
 that begin one after another the one with the least hash is chosen.  The choice
 depends on the words alone, so two documents that share at least ``RUN_WORDS +
-CHOSEN_FROM - 1`` words in a row choose a run in common there.
+CHOSEN_FROM - 1`` words in a row choose a run in common there.  What they share
+beyond the first and last such run is fewer than ``CHOSEN_FROM`` words at each
+end, which are then compared word by word.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_digest
 
 from staylens.llm.work import slices, text_bytes, written
 
@@ -32,6 +36,8 @@ _BLOCK = 1 << 14
 #: Bytes of short texts that are hashed together.
 _TEXT_BYTES = 1 << 18
 
+_WORD = re.compile("[^\\t-\\r ]+")
+_NEAR = "row long, place int, after boolean, near array<struct<word: long, place: int, breaks: int>>"
 _HITS = "row long, doc_id long, run long, check int, paragraph int, last int, at int, start int, end int"
 
 
@@ -130,6 +136,92 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def words_near(text: str, place: int, after: bool) -> list[dict[str, int]]:
+    """The ``CHOSEN_FROM - 1`` words before or after a place, the nearest first.
+
+    Each has its hash (A-Z count as lower case), its far edge in the text and
+    the line breaks between that edge and the place.
+    """
+    size, most = 256, CHOSEN_FROM - 1
+    while True:
+        base = place if after else max(0, place - size)
+        piece = text[base : place + size if after else place]
+        words = list(_WORD.finditer(piece))
+        # A word at the far end of the piece may be cut, so one more than needed must be there.
+        if len(words) > most or size >= len(text):
+            break
+        size *= 4
+    return [
+        {
+            "word": int.from_bytes(xxh3_64_digest(w[0].encode().lower()), "little", signed=True),
+            "place": base + (w.end() if after else w.start()),
+            "breaks": 0 if after else piece.count("\n", w.start()),
+        }
+        for w in (words if after else words[::-1])[:most]
+    ]
+
+
+def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct([("word", pa.int64()), ("place", pa.int32()), ("breaks", pa.int32())]))
+    for batch in slices(batches, "text", 1000, _TEXT_BYTES):
+        out = [
+            (row, edge["place"], edge["after"], words_near(text, edge["place"], edge["after"]))
+            for row, text, edges in zip(*(batch.column(c).to_pylist() for c in ("row", "text", "edges")), strict=True)
+            for edge in edges
+        ]
+        columns = list(zip(*out, strict=True)) or [()] * 4
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(c), k) for c, k in zip(columns, [pa.int64(), pa.int32(), pa.bool_(), kind], strict=True)],
+            names=["row", "place", "after", "near"],
+        )
+
+
+def _whole_passages(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """``found`` with ``before`` and ``behind``: how far each passage goes on at its two ends.
+
+    Both have the number of further words in common (``more``), and in the
+    passage's text and the holder's the new edge and the line breaks up to it.
+    """
+    edge = lambda row, place, after: F.struct(F.col(row).alias("row"), F.col(place).alias("place"), F.lit(after).alias("after"))
+    ends = [("row", "start", False), ("row", "end", True), ("holder", "held_start", False), ("holder", "held_end", True)]
+    edges = found.select(F.explode(F.array(*(edge(*e) for e in ends))).alias("edge")).select("edge.*")
+    # Written, so that a small table of edges is sent to the texts and these stay where they are.
+    by_row = written(edges.groupBy("row").agg(F.collect_set(F.struct("place", "after")).alias("edges")), "passage-edges")
+    near = written(rows.select("row", "text").join(by_row, "row").select("row", "text", "edges").mapInArrow(_near, _NEAR), "edge-words")
+
+    def words(name: str, after: bool, row: str, place: str) -> DataFrame:
+        return near.where(F.col("after") == after).select(F.col("row").alias(row), F.col("place").alias(place), F.col("near").alias(name))
+
+    def grown(own: str, held: str, place: str, held_place: str) -> Column:
+        same = F.zip_with(own, held, lambda a, b: F.coalesce(a["word"] == b["word"], F.lit(False)))
+        more = F.coalesce(F.nullif(F.array_position(same, F.lit(False)), F.lit(0)) - 1, F.size(same)).cast("int")
+        last = lambda side, name, other: F.coalesce(F.get(side, more - 1)[name], other)
+        return F.struct(
+            more.alias("more"),
+            last(own, "place", F.col(place)).alias("place"), last(own, "breaks", F.lit(0)).alias("breaks"),
+            last(held, "place", F.col(held_place)).alias("held_place"), last(held, "breaks", F.lit(0)).alias("held_breaks"),
+        )
+
+    for after, name, place in ((False, "before", "start"), (True, "behind", "end")):
+        found = (
+            found.join(words("own", after, "row", place), ["row", place])
+            .join(words("held", after, "holder", f"held_{place}"), ["holder", f"held_{place}"])
+            .withColumn(name, grown("own", "held", place, f"held_{place}"))
+            .drop("own", "held")
+        )
+    return found
+
+
+def _numbered_stretches(spans: DataFrame, *keys: str) -> DataFrame:
+    """``spans`` with ``passage``, the same number for those of a text that overlap or touch."""
+    place = Window.partitionBy(*keys).orderBy("start", "end")
+    ended = F.max("end").over(place.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.col("start") > F.coalesce(ended, F.lit(-1))
+    return spans.withColumn("apart", apart.cast("int")).withColumn(
+        "passage", F.sum("apart").over(place.rowsBetween(Window.unboundedPreceding, 0))
+    )
+
+
 def shared_runs(rows: DataFrame, lines_out: DataFrame) -> DataFrame:
     """One row for each passage that a document shares with an earlier one, and for the earlier one's.
 
@@ -137,7 +229,8 @@ def shared_runs(rows: DataFrame, lines_out: DataFrame) -> DataFrame:
     lines that go anyway: a run inside them alone neither holds a passage for
     others nor repeats one.  A run that has words of other lines too does both;
     it always stays in the earliest place, so none of those words goes everywhere.
-    Overlapping runs that the same document held first are one passage.
+    Overlapping runs that the same document held first are one passage, and it
+    reaches as far as the words of both documents agree.
     """
     counted = rows.select("text").mapInArrow(_hashes, "run long").groupBy("run").count()
     shared = written(counted.where("count > 1").select("run"), "shared-runs")
@@ -148,21 +241,52 @@ def shared_runs(rows: DataFrame, lines_out: DataFrame) -> DataFrame:
         .where(~F.coalesce(gone, F.lit(False))).drop("out", "last"),
         "run-places",
     )
-    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row", "paragraph")
+    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row", "paragraph", "start", "end", "at")
     held = hits.groupBy("run", "check").agg(F.min(order).alias("keep"), F.min("row").alias("a"), F.max("row").alias("b"))
     # Written, so that the join below does not gather a common passage's places in the aggregate's partitions.
     holders = written(held.where("a < b").select("run", "check", "keep"), "run-holders")
-    place = Window.partitionBy("row", "holder").orderBy("start", "end")
-    apart = F.col("start") > F.coalesce(F.max("end").over(place.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
-    return (
-        hits.join(holders, ["run", "check"]).withColumn("holder", F.col("keep.row"))
-        .withColumn("apart", apart.cast("int"))
-        .withColumn("passage", F.sum("apart").over(place.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("row", "holder", "passage")
+    repeats = hits.join(holders, ["run", "check"]).withColumn("holder", F.col("keep.row")).where("row != holder")
+    found = written(
+        _numbered_stretches(repeats, "row", "holder").groupBy("row", "holder", "passage")
         .agg(
             F.min("doc_id").alias("doc_id"), F.min("paragraph").alias("paragraph"),
+            F.min("start").alias("start"), F.max("end").alias("end"),
+            (F.max("at") - F.min("at") + RUN_WORDS).alias("words"),
+            F.min_by("keep", "start").alias("keep"), F.max_by("keep", "end").alias("keep_last"),
+        )
+        .withColumn("held_start", F.col("keep.start")).withColumn("held_end", F.col("keep_last.end")),
+        "run-passages",
+    )
+    whole = written(_whole_passages(rows, found), "whole-passages")
+    keep = lambda paragraph: F.struct("keep.none", "keep.doc_id", "keep.row", paragraph.cast("int").alias("paragraph"))
+    columns = ["row", "doc_id", "paragraph", "start", "end", "words", "keep", "kept"]
+    away = whole.select(
+        "row", "doc_id", (F.col("paragraph") - F.col("before.breaks")).alias("paragraph"),
+        F.col("before.place").cast("long").alias("start"), F.col("behind.place").cast("long").alias("end"),
+        (F.col("words") + F.col("before.more") + F.col("behind.more")).alias("words"),
+        keep(F.col("keep.paragraph") - F.col("before.held_breaks")).alias("keep"), F.lit(False).alias("kept"),
+    )
+
+    # What stays: the holders' runs, and the words before and behind them that any other document shares.
+    run = F.struct("keep.start", "keep.end", F.col("keep.at").alias("first"), (F.col("keep.at") + RUN_WORDS).alias("after"), "keep.paragraph")
+    reach = lambda keep, side, **own: F.struct(
+        own.get("start", F.col(f"{keep}.start")).alias("start"), own.get("end", F.col(f"{keep}.end")).alias("end"),
+        (F.col(f"{keep}.at") - (F.col(f"{side}.more") if "start" in own else 0)).alias("first"),
+        (F.col(f"{keep}.at") + RUN_WORDS + (F.col(f"{side}.more") if "end" in own else 0)).alias("after"),
+        (F.col(f"{keep}.paragraph") - F.col(f"{side}.held_breaks")).alias("paragraph"),
+    )
+    ends = F.array(
+        reach("keep", "before", start=F.col("before.held_place")), reach("keep_last", "behind", end=F.col("behind.held_place"))
+    )
+    spans = holders.select("keep", run.alias("span")).unionByName(whole.select("keep", F.explode(ends).alias("span")))
+    spans = spans.select(F.col("keep.none").alias("none"), F.col("keep.doc_id").alias("doc_id"), F.col("keep.row").alias("row"), "span.*").distinct()
+    stays = (
+        _numbered_stretches(spans, "row").groupBy("row", "passage")
+        .agg(
+            F.min("doc_id").alias("doc_id"), F.min("none").alias("none"), F.min("paragraph").cast("int").alias("paragraph"),
             F.min("start").cast("long").alias("start"), F.max("end").cast("long").alias("end"),
-            (F.max("at") - F.min("at") + RUN_WORDS).alias("words"), F.min("keep").alias("keep"),
+            (F.max("after") - F.min("first")).alias("words"),
         )
-        .select("row", "doc_id", "paragraph", "start", "end", "words", "keep", (F.col("row") == F.col("holder")).alias("kept"))
+        .withColumn("keep", F.struct("none", "doc_id", "row", "paragraph")).withColumn("kept", F.lit(True))
     )
+    return away.select(columns).unionByName(stays.select(columns))

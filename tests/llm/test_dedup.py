@@ -89,10 +89,10 @@ def test_passages_inside_longer_lines(spark):
     ]
     found = paragraphs.repeated_passages(_docs(spark, rows)).collect()
     assert {(r.doc_id, r.paragraph, r.keep.doc_id, r.kept) for r in found} == {(1, 0, 1, True), (2, 1, 1, False), (3, 1, 1, False)}
-    assert all(32 <= r.words <= 50 for r in found)
+    assert all(r.words == 50 for r in found)
     texts = dict(rows)
     for r in found:
-        assert " ".join(texts[r.doc_id][r.start : r.end].split()) in shared
+        assert " ".join(texts[r.doc_id][r.start : r.end].split()) == shared
     left = {r.doc_id: r.text for r in paragraphs.without_repeats(_docs(spark, rows)).collect()}
     assert {i: left[i] for i in (1, None, 5, 6)} == {i: texts[i] for i in (1, None, 5, 6)}
     for r in found:
@@ -105,7 +105,25 @@ def test_short_lines_beside_repeated_ones(spark):
     docs = _docs(spark, [(i, f"own{i}\n{PASSAGE}\n{short}") for i in range(3)])
     left = {r.doc_id: r.text for r in paragraphs.without_repeats(docs).collect()}
     assert left[0] == f"own0\n{PASSAGE}\n{short}"
-    assert all(left[i].startswith(f"own{i}") and len(left[i].split()) <= 1 + 18 for i in (1, 2))
+    assert [left[i] for i in (1, 2)] == ["own1", "own2"]
+
+
+def test_passages_reach_as_far_as_the_words_agree(spark):
+    """Two documents share different stretches of the first one's text, across its lines."""
+    rng = np.random.default_rng(8)
+    own = lambda name, n: [f"{name}{i}" for i in range(n)]
+    text = own("t", 400)
+    rows = [(1, " ".join(text))]
+    for i in range(2, 12):
+        start, size = int(rng.integers(0, 300)), int(rng.integers(50, 100))
+        rows.append((i, " ".join(own(f"a{i}-", 120)) + "\n" + " ".join(text[start : start + size]).upper() + " " + " ".join(own(f"b{i}-", 110))))
+    left = {r.doc_id: r.text for r in paragraphs.without_repeats(_docs(spark, rows)).collect()}
+    assert left[1] == rows[0][1]
+    assert all(left[i].split() == own(f"a{i}-", 120) + own(f"b{i}-", 110) for i in range(2, 12))
+    found = [r for r in paragraphs.repeated_passages(_docs(spark, rows)).collect() if r.kept]
+    shared = {w for _, t in rows[1:] for w in t.lower().split() if w[0] == "t"}
+    assert {w for r in found for w in rows[0][1][r.start : r.end].split()} == shared
+    assert sum(r.words for r in found) == len(shared)
 
 
 def test_short_and_wrapped_paragraphs(spark):
