@@ -127,6 +127,31 @@ def test_languages(spark):
     assert found[1] == "aa" and found[2] == "xx" and len(found) == 3
 
 
+def test_language_and_value_shares_sum_to_one(spark):
+    pages = {"de": (7.0, 1.5), "com": (2.0, 9.0), "": (0.0, 0.25)}
+    lit = lambda numbers: [F.lit(float(n)) for n in numbers]
+    every = lit(map(sum, zip(*pages.values(), strict=True)))
+    by_value = [language_id.value_shares(lit(n), every, len(pages)) for n in pages.values()]
+    rows = [*zip(*by_value, strict=True), language_id.language_shares(lit(pages["de"]), lit((0.25, 0.75)))]
+    (found,) = spark.range(1).select(*(sum(r, F.lit(0.0)) for r in rows)).collect()
+    assert np.allclose(found, 1)
+
+
+def test_languages_of_held_out_texts(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).where("n_chars > 100")
+    apart = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    pages = docs.where(apart).select(F.col("doc_id").alias("page_id"), F.lit(None).alias("url"), F.col("text").alias("html"))
+    found = language_id.identified(pages, language_id.train(docs.where(~apart)))
+    right = found.join(docs, found.page_id == docs.doc_id).agg(F.avg((found.lang == docs.lang).cast("int"))).first()[0]
+    assert right > 0.95
+
+
+def test_long_texts_are_counted_in_blocks():
+    text = os.urandom(3_000_001)
+    assert (language_id.trigram_counts(text) == np.bincount(language_id.trigram_ids(text), minlength=language_id.TRIGRAMS)).all()
+    assert language_id.trigram_counts(b"ab").sum() == language_id.trigram_counts(b"").sum() == 0
+
+
 def test_languages_without_labelled_texts(spark):
     nothing = spark.createDataFrame([], "text string, lang string")
     pages = spark.createDataFrame([(1, "http://h/", "<p>abab"), (None, None, None)], "page_id long, url string, html string")
