@@ -11,7 +11,6 @@ import hashlib
 import zlib
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -180,37 +179,51 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return files.select("content").mapInArrow(_parse, _RECORD)
 
 
-def join_segments(group: pd.DataFrame) -> pd.DataFrame:
-    """One record from its segments; ``whole`` is false where one is missing or the length is off.
+def join_segments(parts: list[dict]) -> bytes | None:
+    """A record's content from its segments; None where one is missing or the total length is off."""
+    by_number = {part["segment"]: part for part in parts}
+    numbers = sorted(by_number)
+    block = b"".join(by_number[n]["block"] for n in numbers)
+    totals = [by_number[n]["total"] for n in numbers if by_number[n]["total"] is not None]
+    return block if numbers == list(range(1, len(numbers) + 1)) and totals == [len(block)] else None
 
-    A record that the archive holds several times comes back as often.
-    """
-    copies = max(1, int((group["segment"] == 1).sum()))
-    parts = group.drop_duplicates("segment").sort_values("segment")
-    block, total = b"".join(map(bytes, parts["block"])), parts["total"].dropna()
-    whole = parts["segment"].tolist() == list(range(1, len(parts) + 1)) and total.tolist() == [len(block)]
-    payload = payload_of(block) if whole else None
-    row = {"record_id": group["name"].iloc[0], "payload": payload, "whole": payload is not None}
-    return pd.DataFrame([row] * copies)
+
+def _decoded(names: list[str], blocks: list[bytes | None]) -> pa.RecordBatch:
+    payloads = [None if b is None else payload_of(b) for b in blocks]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(names, pa.string()), pa.array(payloads, pa.binary()), pa.array([p is not None for p in payloads], pa.bool_())],
+        names=["record_id", "payload", "whole"],
+    )
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        payloads = [payload_of(b) for b in batch.column("block").to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("record_id"), pa.array(payloads, pa.binary()), pa.array([p is not None for p in payloads], pa.bool_())],
-            names=["record_id", "payload", "whole"],
-        )
+        yield _decoded(batch.column("record_id").to_pylist(), batch.column("block").to_pylist())
+
+
+def _join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        names, blocks = [], []
+        for name, parts in zip(batch.column("name").to_pylist(), batch.column("parts").to_pylist(), strict=True):
+            copies = max(1, sum(part["segment"] == 1 for part in parts))
+            names += [name] * copies
+            blocks += [join_segments(parts)] * copies
+        yield _decoded(names, blocks)
 
 
 def payloads(records: DataFrame) -> DataFrame:
     """``record_id``, decoded ``payload`` and ``whole`` of every response in ``records``.
 
-    Only segments are shuffled, to their origin; a record in one piece is decoded where it is.
+    Only segments are shuffled, to their origin; a record in one piece is
+    decoded where it is.  ``whole`` is false, and the payload null, where a
+    segment is missing, the length is off or the framing is broken.  A record
+    that the archive holds several times comes back as often.
     """
     single = records.where("kind = 'response' and segment = 0").select("record_id", "block")
-    parts = records.where("segment > 0").withColumn("name", F.coalesce("origin", "record_id"))
-    joined = parts.select("name", "segment", "total", "block").groupBy("name").applyInPandas(join_segments, _PAYLOAD)
+    parts = records.where("segment > 0").select(
+        F.coalesce("origin", "record_id").alias("name"), F.struct("segment", "total", "block").alias("part")
+    )
+    joined = parts.groupBy("name").agg(F.collect_list("part").alias("parts")).mapInArrow(_join, _PAYLOAD)
     return single.mapInArrow(_decode, _PAYLOAD).unionAll(joined)
 
 
