@@ -1,18 +1,20 @@
 """Hard negatives: for anchors and their positives, near vectors with another label.
 
-Vectors become whole numbers, so scores are exact inner products.  Vectors and
-anchors meet in blocks of bounded size.  In a block every dimension has a list
-of its vectors in order; an anchor reads the lists from the end that its sign
-favours, scores whatever it meets there, and stops once no vector that it has
-not met can reach any of its windows' best scores (Fagin's threshold algorithm).
+Vectors become whole numbers, so scores are exact inner products.  A task holds
+a part of the anchors and reads a block of the vectors past them in order of id.
+Every window keeps its best scores so far, and only what beats the last of them
+is looked at again; longer vectors go first, and an anchor stops once no vector
+that is left is long enough to reach any of its windows' best scores.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,34 +22,40 @@ from staylens.llm.work import column, written
 
 #: Whole steps that a component of 1.0 is cut into.
 STEPS = 256
-#: Vectors and anchors that meet in one group, and anchors that read the lists together.
-BLOCK_VECTORS, BLOCK_ANCHORS, TOGETHER = 4096, 4096, 128
-#: Entries that are read from each list at first; every further reading doubles the depth.
-FIRST_DEPTH = 32
+#: Most vectors that pass one task, anchors that it holds, and anchors that are scored together.
+BLOCK_VECTORS, BLOCK_ANCHORS, TOGETHER = 2**19, 2**14, 256
+#: Fewest vectors that are worth a task of their own, and vectors that a task takes up at once.
+LEAST_VECTORS, TAKEN = 4096, 2**14
+#: Vectors that are scored at first and at most; every further step doubles those scored so far.
+FIRST_DEPTH, MOST_DEPTH = 64, 4096
 
 _LEAST, _MOST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 _FOUND = "anchor_id long, window int, vec_id long, score long"
+#: Whole numbers up to these are exact.
+_EXACT = {np.dtype(np.float32): 2**24, np.dtype(np.float64): 2**53}
 
 
-def _fits(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether every sum of products of ``a`` and ``b`` is exact in doubles."""
-    return not a.size or not b.size or np.abs(a).max() * np.abs(b).max() * a.shape[1] < 2**53
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Lengths of vectors, never too small for rounding."""
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=np.float64)) * (1 + 1e-9)
 
 
 def inner_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact inner products of whole numbers held as doubles; one that no long can hold ends at its limit."""
-    if _fits(a, b):
-        return (a @ b.T).astype(np.int64)
+    """Exact inner products of whole numbers held as floats; one that no long can hold ends at its limit."""
+    most = _lengths(a).max(initial=0) * _lengths(b).max(initial=0)  # no partial sum is larger
+    for kind, exact in _EXACT.items():
+        if most < exact:
+            return a.astype(kind, copy=False) @ b.astype(kind, copy=False).T
     whole = np.vectorize(int, otypes=[object])
     return np.clip(whole(a) @ whole(b).T, _LEAST, _MOST).astype(np.int64)
 
 
-def _bar(scores: np.ndarray, low: np.ndarray, high: np.ndarray, count: int) -> np.ndarray:
-    """The score of the last of ``count`` best in each row's window; the least long if there are fewer."""
-    if scores.shape[1] < count:
-        return np.full(len(scores), _LEAST)
-    inside = np.where((scores >= low[:, None]) & (scores <= high[:, None]), scores, _LEAST)
-    return np.partition(inside, -count, axis=1)[:, -count]
+def _first(rows: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` best of rows (anchor, window, vector, score) in each window, and which are the last of so many."""
+    rows = rows[np.lexsort((rows[:, 2], ~rows[:, 3], rows[:, 1], rows[:, 0]))]
+    new = np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1))[: len(rows)]
+    place = np.arange(len(rows)) - np.flatnonzero(new)[np.cumsum(new) - 1]
+    return rows[place < count], place[place < count] == count - 1
 
 
 def best_in_windows(
@@ -59,36 +67,35 @@ def best_in_windows(
     a row for each anchor and a column for each window.  Of equal scores the
     vector that comes first wins.
     """
-    size, lists, edges = len(vectors), np.argsort(vectors, axis=0, kind="stable"), np.sort(vectors, axis=0)
-    scores, bars = np.full(allowed.shape, _LEAST), np.full(low.shape, _LEAST)
-    met, active, depth = np.zeros(size, bool), np.arange(len(anchors)), 0
-    while len(active) and not met.all():
-        before, depth = depth, min(size, max(FIRST_DEPTH, 2 * depth))
-        own = anchors[active]
-        top, bottom = (own > 0).any(axis=0), (own < 0).any(axis=0)
-        reached = np.append(lists[size - depth : size - before, top], lists[before:depth, bottom])
-        if depth == size:
-            reached = np.arange(size)  # also what dimensions without any weight would show
-        fresh = np.unique(reached[~met[reached]])
-        met[fresh] = True
-        cells = np.ix_(active, fresh)
-        scores[cells] = np.where(allowed[cells], inner_products(own, vectors[fresh]), _LEAST)
-        for window in range(low.shape[1]):
-            bars[active, window] = _bar(scores[active], low[active, window], high[active, window], count)
-        if _fits(own, vectors):
-            threshold = np.where(own > 0, own * edges[size - depth], own * edges[depth - 1]).sum(axis=1)[:, None]
-            over = (threshold < bars[active]) | (threshold < low[active]) | (low[active] > high[active])
-            active = active[~over.all(axis=1)]
-    found = [np.zeros((0, 4), np.int64)]
-    for window in range(low.shape[1]):
-        least, most = np.maximum(bars[:, window], low[:, window]), high[:, window]
-        anchor, vector = np.nonzero(allowed & (scores >= least[:, None]) & (scores <= most[:, None]))
-        score = scores[anchor, vector]
-        order = np.lexsort((vector, ~score, anchor))
-        first = np.arange(len(order)) - np.searchsorted(anchor, anchor) < count
-        rows = np.stack([anchor, np.full(len(anchor), window), vector, score], axis=1)
-        found.append(rows[order][first])
-    return np.concatenate(found)
+    size, lengths, reach = len(vectors), _lengths(vectors), _lengths(anchors)
+    order = np.arange(size)
+    if size and lengths.max() > 1.1 * lengths.min():  # else their order hardly matters
+        order = np.argsort(-lengths, kind="stable")
+        vectors, allowed, lengths = vectors[order], allowed[:, order], lengths[order]
+    longest = np.maximum.accumulate(lengths[::-1])[::-1]
+    low, best, active, start = low.copy(), np.zeros((0, 4), np.int64), np.arange(len(anchors)), 0
+    while start < size:
+        short = (longest[start] * reach[active])[:, None] < low[active]
+        active = active[~(short | (low[active] > high[active])).all(axis=1)]
+        if not len(active):
+            break
+        stop = min(size, start + min(max(FIRST_DEPTH, start), MOST_DEPTH))
+        scores, free = inner_products(anchors[active], vectors[start:stop]), allowed[active, start:stop]
+        exact = _EXACT.get(scores.dtype, _MOST)
+        least, most = low[active].min(axis=1, initial=_MOST), high[active].max(axis=1, initial=_LEAST)
+        least, most = (np.clip(x, -exact, exact).astype(scores.dtype)[:, None] for x in (least, most))
+        inside = scores >= least
+        inside &= scores <= most
+        inside &= free
+        anchor, vector = np.divmod(np.flatnonzero(inside), stop - start)  # in the range of all windows together
+        score, anchor = scores[anchor, vector].astype(np.int64), active[anchor]
+        hit, window = np.nonzero((score[:, None] >= low[anchor]) & (score[:, None] <= high[anchor]))
+        if len(hit):
+            found = np.stack([anchor[hit], window, order[start + vector[hit]], score[hit]], axis=1)
+            best, last = _first(np.concatenate([best, found]), count)
+            low[best[last, 0], best[last, 1]] = best[last, 3]
+        start = stop
+    return best
 
 
 def _percent(scores: np.ndarray, percent: int, up: bool) -> np.ndarray:
@@ -97,58 +104,106 @@ def _percent(scores: np.ndarray, percent: int, up: bool) -> np.ndarray:
     return percent * whole + (-(-percent * rest // 100) if up else percent * rest // 100)
 
 
-def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
-    out = np.zeros((len(vectors), width))
-    for row, vector in zip(out, vectors, strict=True):
-        row[: len(vector)] = vector
-    return out
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    """Vectors as rows, shorter ones filled with 0, in the smallest floats that hold them exactly."""
+    sizes = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
+    out = np.zeros((len(sizes), sizes.max(initial=0)))
+    out[np.arange(out.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
+    return out.astype(np.float32) if np.abs(out).max(initial=0) <= 2**24 else out
+
+
+def _windows(scores: pa.Array, percent: tuple[int, int] | None) -> tuple[np.ndarray, np.ndarray]:
+    """Least and greatest score of every anchor's windows; without ``percent`` one window that holds all."""
+    if percent is None:
+        return np.full((len(scores), 1), _LEAST), np.full((len(scores), 1), _MOST)
+    sizes = pc.list_value_length(scores).to_numpy(zero_copy_only=False)
+    low = np.full((len(sizes), sizes.max(initial=0)), 1)
+    high, known = np.zeros_like(low), np.arange(low.shape[1]) < sizes[:, None]
+    positive = scores.flatten().to_numpy(zero_copy_only=False)
+    low[known], high[known] = _percent(positive, percent[0], up=True), _percent(positive, percent[1], up=False)
+    return low, high
+
+
+def _taken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All anchors of a task as one batch, then its vectors, about ``TAKEN`` at once."""
+    held, anchors = [], True
+    for batch in batches:
+        ahead = pc.sum(pc.invert(batch.column("passes"))).as_py() or 0
+        if anchors:
+            held.append(batch.slice(0, ahead))
+            if ahead == len(batch):
+                continue
+            yield pa.concat_batches(held)
+            held, anchors = [], False
+        held.append(batch.slice(ahead))
+        if sum(map(len, held)) >= TAKEN:
+            yield pa.concat_batches(held)
+            held = []
+    if held and not anchors:
+        yield pa.concat_batches(held)
 
 
-def _positives(vectors: pd.DataFrame, anchors: pd.DataFrame, count: int) -> pd.DataFrame:
-    windows = np.full((len(anchors), 1), _LEAST), np.full((len(anchors), 1), _MOST)
-    return _meet(vectors, anchors, *windows, count, same=True)
-
-
-def _negatives(vectors: pd.DataFrame, anchors: pd.DataFrame, count: int, percent: tuple[int, int]) -> pd.DataFrame:
-    sizes = anchors["scores"].map(len).to_numpy(np.int64)
-    low, high = np.full((len(anchors), max(sizes, default=0)), 1), np.zeros((len(anchors), max(sizes, default=0)), np.int64)
-    for i, scores in enumerate(anchors["scores"]):
-        low[i, : len(scores)] = _percent(np.asarray(scores, np.int64), percent[0], up=True)
-        high[i, : len(scores)] = _percent(np.asarray(scores, np.int64), percent[1], up=False)
-    return _meet(vectors, anchors, low, high, count, same=False)
+def _meet(
+    batches: Iterator[pa.RecordBatch], count: int, percent: tuple[int, int] | None, together: int
+) -> Iterator[pa.RecordBatch]:
+    """The best vectors of a task's anchors: of their own label or, with ``percent``, of others in their windows."""
+    taken = _taken(batches)
+    anchors = next(taken, None)
+    if not anchors:
+        return
+    numbers = lambda batch, name: batch.column(name).to_numpy(zero_copy_only=False)
+    anchor_ids, anchor_labels, own = numbers(anchors, "vec_id"), numbers(anchors, "label"), _matrix(anchors.column("vector"))
+    low, high = _windows(anchors.column("scores"), percent)
+    # Anchors come by label: without percent, those scored together share theirs.
+    edges = np.flatnonzero(np.diff(anchor_labels)) + 1 if percent is None else []
+    groups = [part[i : i + together] for part in np.split(np.arange(len(own)), edges) for i in range(0, len(part), together)]
+    best = [np.zeros((0, 4), np.int64)] * len(groups)
+    for batch in taken:
+        all_ids, all_labels, all_rows = numbers(batch, "vec_id"), numbers(batch, "label"), _matrix(batch.column("vector"))
+        width = min(own.shape[1], all_rows.shape[1])
+        for i, group in enumerate(groups):
+            part = slice(None)
+            if percent is None:
+                part = slice(*(np.searchsorted(all_labels, anchor_labels[group[0]], side) for side in ("left", "right")))
+            ids, labels, rows = all_ids[part], all_labels[part], all_rows[part, :width]
+            allowed = anchor_ids[group, None] != ids if percent is None else anchor_labels[group, None] != labels
+            found = best_in_windows(rows, own[group, :width], allowed, low[group], high[group], count)
+            if len(found):
+                found[:, 2] = ids[found[:, 2]]
+                best[i], last = _first(np.concatenate([best[i], found]), count)
+                full = best[i][last]
+                low[group[full[:, 0]], full[:, 1]] = np.minimum(full[:, 3], _MOST - 1) + 1  # later ids lose ties
+    for group, rows in zip(groups, best, strict=True):
+        columns = [anchor_ids[group][rows[:, 0]], rows[:, 1].astype(np.int32), rows[:, 2], rows[:, 3]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[f.split()[0] for f in _FOUND.split(", ")])
+
+
+def blocks_and_parts(vectors: int, anchors: int, cores: int) -> tuple[int, int]:
+    """How many blocks of vectors and parts of anchors meet, each pair in a task of its own.
+
+    Every vector is sent once for each part and every block returns rows for
+    each anchor, so there are no more of either than cores and memory ask for.
+    """
+    blocks = max(1, -(-vectors // BLOCK_VECTORS), min(cores, -(-vectors // LEAST_VECTORS)))
+    return blocks, max(1, -(-anchors // BLOCK_ANCHORS))
 
 
-def _meet(
-    vectors: pd.DataFrame, anchors: pd.DataFrame, low: np.ndarray, high: np.ndarray, count: int, same: bool
-) -> pd.DataFrame:
-    vectors = vectors.sort_values("vec_id")
-    width = max([0, *vectors["vector"].map(len), *anchors["vector"].map(len)])
-    rows, own = _matrix(vectors["vector"], width), _matrix(anchors["vector"], width)
-    ids, labels = vectors["vec_id"].to_numpy(), vectors["label"].to_numpy()
-    anchor_ids, anchor_labels = anchors["vec_id"].to_numpy(), anchors["label"].to_numpy()
-    found = [np.zeros((0, 4), np.int64)]
-    for start in range(0, len(anchors) if len(vectors) else 0, TOGETHER):
-        part = slice(start, start + TOGETHER)
-        alike = anchor_labels[part, None] == labels
-        allowed = alike & (anchor_ids[part, None] != ids) if same else ~alike
-        best = best_in_windows(rows, own[part], allowed, low[part], high[part], count)
-        found.append(np.stack([anchor_ids[part][best[:, 0]], best[:, 1], ids[best[:, 2]], best[:, 3]], axis=1))
-    return pd.DataFrame(np.concatenate(found), columns=_names(_FOUND))
-
-
-def _names(schema: str) -> list[str]:
-    return [field.split()[0] for field in schema.split(", ")]
-
-
-def _best(vectors: DataFrame, anchors: DataFrame, sizes: tuple[int, int], count: int, search) -> DataFrame:
+def _best(
+    vectors: DataFrame, anchors: DataFrame, sizes: tuple[int, int], count: int, percent: tuple[int, int] | None = None
+) -> DataFrame:
     """The ``count`` best of all blocks for each anchor and window, with their ``rank``."""
-    blocks, parts = (max(1, -(-size // most)) for size, most in zip(sizes, (BLOCK_VECTORS, BLOCK_ANCHORS), strict=True))
-    place = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    blocks, parts = blocks_and_parts(*sizes, vectors.sparkSession.sparkContext.defaultParallelism)
+    dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    place = (F.col("block") * parts + F.col("part")).alias("place")
+    columns = ("vec_id", "label", "vector", "scores")
+    holds = anchors.withColumns({"part": dealt(parts), "block": every(blocks)}).select(place, F.lit(False).alias("passes"), *columns)
+    passes = vectors.withColumns({"block": dealt(blocks), "part": every(parts), "scores": F.lit(None).cast("array<bigint>")})
     met = (
-        vectors.withColumns({"block": place(blocks), "part": every(parts)}).groupBy("block", "part")
-        .cogroup(anchors.withColumns({"part": place(parts), "block": every(blocks)}).groupBy("block", "part"))
-        .applyInPandas(search, _FOUND)
+        holds.unionAll(passes.select(place, F.lit(True).alias("passes"), *columns))
+        .repartitionById(blocks * parts, "place")
+        .sortWithinPartitions("passes", *(["label"] if percent is None else []), "vec_id")
+        .mapInArrow(partial(_meet, count=count, percent=percent, together=TOGETHER), _FOUND)
     )
     order = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "vec_id")
     return met.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
@@ -194,7 +249,7 @@ def hard_negatives(
     anchors = written(rows.where(F.col("vec_id") % anchor_every == 0), "anchors")
     sizes = rows.count(), anchors.count()
     near = written(
-        _best(rows, anchors, sizes, positives, partial(_positives, count=positives)).select(
+        _best(rows, anchors.withColumn("scores", F.lit(None).cast("array<bigint>")), sizes, positives).select(
             "anchor_id", F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score"),
             (F.col("rank") - 1).cast("long").alias("window"),
         ),
@@ -202,8 +257,7 @@ def hard_negatives(
     )
     pairs = F.array_sort(F.collect_list(F.struct("window", "positive_score")))
     asked = near.groupBy(F.col("anchor_id").alias("vec_id")).agg(pairs["positive_score"].alias("scores"))
-    search = partial(_negatives, count=negatives, percent=percent)
-    return _best(rows, anchors.join(asked, "vec_id"), sizes, negatives, search).join(near, ["anchor_id", "window"]).select(
+    return _best(rows, anchors.join(asked, "vec_id"), sizes, negatives, percent).join(near, ["anchor_id", "window"]).select(
         "anchor_id", "positive_id", "rank", F.col("vec_id").alias("negative_id"), "positive_score",
         F.col("score").alias("negative_score"),
     )

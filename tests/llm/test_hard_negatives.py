@@ -74,3 +74,9 @@ def test_scores_past_exact_doubles():
     a, b = np.array([[3.0 * 2**30, 1.0]]), np.array([[2.0**30, 1.0], [2.0**62, 0.0], [-(2.0**62), 0.0]])
     limits = np.iinfo(np.int64)
     assert hard_negatives.inner_products(a, b).tolist() == [[3 * 2**60 + 1, limits.max, limits.min]]
+
+
+def test_tables_are_sent_to_few_tasks():
+    blocks, parts = hard_negatives.blocks_and_parts(5_000_000, 50_000, cores=12)
+    assert parts <= 4 and blocks <= 12  # copies of every vector, and results for every anchor
+    assert hard_negatives.blocks_and_parts(0, 0, cores=12) == (1, 1)
