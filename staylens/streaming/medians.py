@@ -43,7 +43,8 @@ class MedianPublisher:
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         merged = updates
         if self.history is not None:
-            before = self.history.select(*GROUP, F.col("sketch").alias("before"))
+            # A merge join: else every micro-batch would collect and broadcast the whole history.
+            before = self.history.select(*GROUP, F.col("sketch").alias("before")).hint("merge")
             both = F.when(F.col("before").isNull(), F.col("sketch")).otherwise(F.kll_sketch_merge_bigint("sketch", "before"))
             merged = updates.join(before, list(GROUP), "left").select(*GROUP, both.alias("sketch"))
         self.sink(

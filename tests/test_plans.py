@@ -117,3 +117,18 @@ def test_micro_batches_do_not_sort_the_seed(spark):
     above_seed, scan, _ = plan.partition("InMemoryTableScan")
     assert scan and "SortMergeJoin" in above_seed, plan
     assert above_seed.count("Sort [") == 1, plan
+
+
+def batch_plan(handler, updates) -> str:
+    """The plan of what ``handler(sink)`` writes for one micro-batch."""
+    plans = []
+    handler(lambda rows, batch_id: plans.append(plan_text(rows)))(updates, 0)
+    return plans[0]
+
+
+def test_micro_batches_do_not_collect_the_median_history(spark):
+    from staylens.streaming.medians import MedianPublisher, nights_sketches
+
+    stays = spark.range(1).selectExpr("id as hotel_id", "'2016-03-01' as srch_ci", "'2016-03-02' as srch_co", "cast(id as int) as srch_children_cnt")
+    plan = batch_plan(lambda sink: MedianPublisher(nights_sketches(stays), sink), nights_sketches(stays))
+    assert "Broadcast" not in plan
