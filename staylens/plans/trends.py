@@ -26,12 +26,20 @@ def landed_once(feed: DataFrame, columns=_STAY) -> DataFrame:
 
 
 def stays_by_arrival(bookings: DataFrame, feed: DataFrame) -> DataFrame:
-    """Stays and guests per hotel, check-in day and nights; incorrect stays and unknown hotels are left out."""
+    """Stays and guests per hotel, check-in day and nights; incorrect stays and unknown hotels are left out.
+
+    Dates are parsed before a booking's copies are merged: a later filter on
+    nights then compares days and does not parse the texts again for every
+    stay class.
+    """
+    dated = lambda rows: rows.withColumns({"check_in": parse_booking_date("srch_ci"), "check_out": parse_booking_date("srch_co")})
+    columns = (*_STAY, "check_in", "check_out")
+    once = booked_once(dated(bookings), columns).unionAll(landed_once(dated(feed), columns))
     people = lambda count: F.greatest(F.coalesce(F.col(count), F.lit(0)), F.lit(0)).cast("long")
     return (
-        with_stay_class(booked_once(bookings).unionAll(landed_once(feed)))
+        with_stay_class(once.withColumn("nights", F.datediff("check_out", "check_in")))
         .where((F.col("stay_code") != INCORRECT_STAY) & F.col("hotel_id").isNotNull() & (F.col("nights") > 0))
-        .groupBy("hotel_id", parse_booking_date("srch_ci").alias("check_in"), "nights")
+        .groupBy("hotel_id", "check_in", "nights")
         .agg(F.count("*").alias("stays"), F.sum(people("srch_adults_cnt") + people("srch_children_cnt")).alias("guests"))
     )
 

@@ -119,6 +119,12 @@ def test_micro_batches_do_not_sort_the_seed(spark):
     assert above_seed.count("Sort [") == 1, plan
 
 
+@pytest.mark.parametrize("name", ["nightly_occupancy"])
+def test_dates_are_parsed_once_per_booking(spark, root, name):
+    plan = getattr(jobs, name)(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 4  # two dates of two tables
+
+
 def batch_plan(handler, updates) -> str:
     """The plan of what ``handler(sink)`` writes for one micro-batch."""
     plans = []
