@@ -138,3 +138,11 @@ def test_micro_batches_do_not_collect_the_median_history(spark):
     stays = spark.range(1).selectExpr("id as hotel_id", "'2016-03-01' as srch_ci", "'2016-03-02' as srch_co", "cast(id as int) as srch_children_cnt")
     plan = batch_plan(lambda sink: MedianPublisher(nights_sketches(stays), sink), nights_sketches(stays))
     assert "Broadcast" not in plan
+
+
+def test_micro_batches_do_not_collect_the_seed_counts(spark):
+    from staylens.streaming.visits import VisitCountPublisher
+
+    seed = spark.range(1).selectExpr("id as hotel_id", "'0' as stay_code", "'0' as children_flag", "8L as bookings")
+    updates = seed.withColumnRenamed("bookings", "streamed")
+    assert "Broadcast" not in batch_plan(lambda sink: VisitCountPublisher(seed, update_sink=sink), updates)
