@@ -119,7 +119,7 @@ def test_micro_batches_do_not_sort_the_seed(spark):
     assert above_seed.count("Sort [") == 1, plan
 
 
-@pytest.mark.parametrize("name", ["nightly_occupancy"])
+@pytest.mark.parametrize("name", ["nightly_occupancy", "busiest_nights"])
 def test_dates_are_parsed_once_per_booking(spark, root, name):
     plan = getattr(jobs, name)(spark, root)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE") == 4  # two dates of two tables
