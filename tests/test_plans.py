@@ -146,3 +146,12 @@ def test_micro_batches_do_not_collect_the_seed_counts(spark):
     seed = spark.range(1).selectExpr("id as hotel_id", "'0' as stay_code", "'0' as children_flag", "8L as bookings")
     updates = seed.withColumnRenamed("bookings", "streamed")
     assert "Broadcast" not in batch_plan(lambda sink: VisitCountPublisher(seed, update_sink=sink), updates)
+
+
+def test_micro_batches_do_not_collect_the_seed_summaries(spark):
+    from staylens.streaming.visits import SummaryPublisher
+
+    rows = spark.range(1).selectExpr(
+        "id as hotel_id", "'0' as stay_code", "'0' as children_flag", "3L as n", "1D as mean", "0D as m2", "1D as min", "1D as max"
+    )
+    assert "Broadcast" not in batch_plan(lambda sink: SummaryPublisher(rows, sink), rows)
