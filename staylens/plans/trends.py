@@ -15,32 +15,37 @@ INCORRECT_STAY = "5"
 
 
 def booked_once(bookings: DataFrame, columns=_STAY) -> DataFrame:
-    """History bookings, one row for each id (a file loaded twice repeats its rows)."""
-    return bookings.select("id", *columns).groupBy("id").agg(F.min(F.struct(*columns)).alias("stay")).select("stay.*")
+    """History bookings, one row for each id (a file loaded twice repeats its rows).
+
+    Few ids repeat, so rows are dealt out by id before they are merged: merging
+    within each task first would sort the whole table once more for nothing.
+    """
+    rows = bookings.select("id", *columns).repartition("id")
+    return rows.groupBy("id").agg(F.min(F.struct(*columns)).alias("stay")).select("stay.*")
 
 
 def landed_once(feed: DataFrame, columns=_STAY) -> DataFrame:
     """Accepted feed rows, for each id the one that landed first."""
+    rows = accepted_feed_rows(feed).select("id", "landed_at", "file_name", *columns).repartition("id")
     first = F.min_by(F.struct(*columns), F.struct("landed_at", "file_name"))
-    return accepted_feed_rows(feed).groupBy("id").agg(first.alias("stay")).select("stay.*")
+    return rows.groupBy("id").agg(first.alias("stay")).select("stay.*")
 
 
-def stays_by_arrival(bookings: DataFrame, feed: DataFrame) -> DataFrame:
-    """Stays and guests per hotel, check-in day and nights; incorrect stays and unknown hotels are left out.
+def stays_once(bookings: DataFrame, feed: DataFrame) -> DataFrame:
+    """Hotel, check-in day, nights and guests of every stay; incorrect stays and unknown hotels are left out.
 
-    Dates are parsed before a booking's copies are merged: a later filter on
-    nights then compares days and does not parse the texts again for every
-    stay class.
+    Dates are parsed before a booking's copies are merged: the merge then moves
+    days instead of texts, and a later filter on nights does not parse them
+    again for every stay class.
     """
     dated = lambda rows: rows.withColumns({"check_in": parse_booking_date("srch_ci"), "check_out": parse_booking_date("srch_co")})
-    columns = (*_STAY, "check_in", "check_out")
+    columns = ("hotel_id", "check_in", "check_out", "srch_adults_cnt", "srch_children_cnt")
     once = booked_once(dated(bookings), columns).unionAll(landed_once(dated(feed), columns))
     people = lambda count: F.greatest(F.coalesce(F.col(count), F.lit(0)), F.lit(0)).cast("long")
     return (
         with_stay_class(once.withColumn("nights", F.datediff("check_out", "check_in")))
         .where((F.col("stay_code") != INCORRECT_STAY) & F.col("hotel_id").isNotNull() & (F.col("nights") > 0))
-        .groupBy("hotel_id", "check_in", "nights")
-        .agg(F.count("*").alias("stays"), F.sum(people("srch_adults_cnt") + people("srch_children_cnt")).alias("guests"))
+        .select("hotel_id", "check_in", "nights", (people("srch_adults_cnt") + people("srch_children_cnt")).alias("guests"))
     )
 
 
@@ -51,7 +56,8 @@ def nightly_occupancy(bookings: DataFrame, feed: DataFrame) -> DataFrame:
     their nights, so a busy hotel adds a few rows per day, not one per booking.
     """
     return (
-        stays_by_arrival(bookings, feed)
+        stays_once(bookings, feed)
+        .groupBy("hotel_id", "check_in", "nights").agg(F.count("*").alias("stays"), F.sum("guests").alias("guests"))
         .withColumn("night", F.explode(F.expr("sequence(check_in, date_add(check_in, nights - 1))")))
         .groupBy("hotel_id", "night")
         .agg(F.sum("stays").alias("stays"), F.sum("guests").alias("guests"))
@@ -68,7 +74,7 @@ def busiest_nights(bookings: DataFrame, feed: DataFrame) -> DataFrame:
     move = lambda day, guests: F.struct(day.alias("night"), guests.alias("change"))
     left = F.expr("date_add(check_in, nights)")
     days = (
-        stays_by_arrival(bookings, feed)
+        stays_once(bookings, feed)
         .select("hotel_id", F.inline(F.array(move(F.col("check_in"), F.col("guests")), move(left, -F.col("guests")))))
         .groupBy("hotel_id", "night").agg(F.sum("change").alias("change"))
     )

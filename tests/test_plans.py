@@ -125,6 +125,11 @@ def test_dates_are_parsed_once_per_booking(spark, root, name):
     assert plan.count("RLIKE") == 4  # two dates of two tables
 
 
+@pytest.mark.parametrize("name", ["busiest_nights", "nightly_occupancy", "booking_pace", "stay_type_rank_changes"])
+def test_bookings_are_sorted_once_to_merge_copies(spark, root, name):
+    assert plan_text(getattr(jobs, name)(spark, root)).count("Sort [id#") == 2  # one for each table
+
+
 def batch_plan(handler, updates) -> str:
     """The plan of what ``handler(sink)`` writes for one micro-batch."""
     plans = []
