@@ -10,8 +10,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -40,15 +42,33 @@ class UnitEncoder(dict):
             self.tokenizer = Tokenizer.from_str(file.read())
         self.tokenizer.encode_special_tokens = plain_specials
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        normal = self.tokenizer.normalizer
+        self.ignores_case = normal is not None and normal.normalize_str(ascii_uppercase) == ascii_lowercase
+        self.added = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, unit: str | bytes) -> bytes:
         text = unit if isinstance(unit, str) else unit.decode("utf-8", "replace")
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        packed = np.array(ids, dtype=self.dtype).tobytes()
+        small = self._lower_case(text)
+        if small != text:
+            packed = self[small if isinstance(unit, str) else small.encode()]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            packed = struct.pack(f"<{len(ids)}{self.dtype.char}", *ids)
         if len(unit) <= REMEMBERED_LENGTH and len(self) < REMEMBERED_UNITS:
             self[unit] = packed
         return packed
 
+    def _lower_case(self, text: str) -> str:
+        """``text`` in lower case where that has the same ids, so that "The" and "THE" are looked up as "the".
+
+        Beyond ASCII, letters may join with the marks after them in one case
+        only; special tokens are matched as they are written.
+        """
+        if not self.ignores_case or not text.isascii():
+            return text
+        small = text.lower()
+        return text if any(token in small for token in self.added) else small
+
     def ids(self, units: list) -> np.ndarray:
         """Ids of the units in a row."""
         return np.frombuffer(b"".join(map(self.__getitem__, units)), dtype=self.dtype)

@@ -202,6 +202,16 @@ def test_sequences_hold_every_id_once(spark):
     assert packing.packed_sequences(_docs(spark, []), WORD_BPE, 2).count() == 0
 
 
+def test_words_are_encoded_once_for_all_their_cases():
+    encoder = bpe.UnitEncoder(WORD_BPE, False)
+    # Words made up for the test: marks that join with small letters only, and special tokens in two cases.
+    units = ["house!", "House!", "H\u0331aus", "h\u0331aus", "<|endoftext|>", "<|ENDOFTEXT|>", "A<|endoftext|>B", "\u00c9T\u00c9", "K2"]
+    for unit in units:
+        assert encoder.ids([unit.encode()]).tolist() == encoder.tokenizer.encode(unit, add_special_tokens=False).ids
+    encoder.tokenizer = None  # from here on only remembered words have ids
+    assert encoder.ids([b"HOUSE!"]).tolist() == encoder.ids([b"house!"]).tolist()
+
+
 def test_hilbert_neighbours_touch():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     keys = packing.hilbert_keys(grid, bits=3)
